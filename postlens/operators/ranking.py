@@ -31,33 +31,51 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def dense_position(df: DataFrame, order_cols: Sequence[Column], name: str = "row_idx") -> DataFrame:
-    """Add ``name``: the 0-based position of each row in the total order ``order_cols``.
+def sorted_prefix_sums(
+    df: DataFrame, order_cols: Sequence[Column], weight: Column | None = None, name: str = "_before"
+) -> DataFrame:
+    """Add ``name``: the total ``weight`` (1 per row by default) of all rows that come
+    before each row in the total order ``order_cols``.
 
-    ``order_cols`` must order rows uniquely.  The sort is range partitioned; the sorted
-    rows are checkpointed once so both passes below see identical partitions.
+    ``order_cols`` must order rows uniquely.  The sort is range partitioned and numbered
+    per partition; the sorted rows are checkpointed once so that the partition totals
+    and the final pass see identical partitions.  Only one row per sort partition is
+    ever gathered (the partition totals), never the rows themselves.
     """
     checkpoint_root(df.sparkSession)
+    w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
     numbered = (
-        df.sort(*order_cols)
+        df.withColumn("_w", w)
+        .sort(*order_cols)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
-    local = F.col("_mid") - F.shiftleft(part, _LOCAL_BITS)
-    sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = numbered.withColumn("_part", part)
+    sizes = numbered.groupBy("_part").agg(F.sum("_w").alias("_n"))
     # One row per partition of the sort: small by construction, numbered in one task.
     offsets = sizes.select(
-        "_part",
+        F.col("_part").alias("_p"),
         (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
     )
+    if weight is None:
+        # Unit weights: the position inside a partition is the low bits of the row id.
+        inside = F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS)
+    else:
+        within = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+        inside = F.coalesce(F.sum("_w").over(within), F.lit(0))
     return (
-        numbered.join(F.broadcast(offsets), part == F.col("_part"))
-        .withColumn(name, F.col("_offset") + local)
-        .drop("_mid", "_part", "_offset")
+        numbered.join(F.broadcast(offsets), F.col("_part") == F.col("_p"))
+        .withColumn(name, F.col("_offset") + inside)
+        .drop("_mid", "_part", "_p", "_offset", "_w")
     )
 
 
+def dense_position(df: DataFrame, order_cols: Sequence[Column], name: str = "row_idx") -> DataFrame:
+    """Add ``name``: the 0-based position of each row in the unique order ``order_cols``."""
+    return sorted_prefix_sums(df, order_cols, None, name)
+
+
 def head_rows(df: DataFrame, order_cols: Sequence[Column], n: int, name: str = "row_idx") -> DataFrame:
     """The first ``n`` rows in ``order_cols`` order with positions 0..n-1 (a top-n)."""
     top = df.orderBy(*order_cols).limit(n)
