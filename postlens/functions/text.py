@@ -34,10 +34,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
-# Characters that end a URL or mention besides Java's \s: the extra white space that
-# Python's str.split and re's \s also recognise in Latin-1 text.
-NON_SPACE = r"[^\s\x1c-\x1f\x85\xa0]"
+# A character that does not end a URL or mention: anything but ASCII white space
+# (space, tab, newline, vertical tab, form feed, carriage return), the separators
+# U+001C-U+001F, U+0085 and the no-break space U+00A0.
+NON_SPACE = r"[^ \t\n\x0b\f\r\x1c-\x1f\x85\xa0]"
 
 URL_PATTERN = r"(?:www\.|https?://)" + NON_SPACE + "+"
 MENTION_PATTERN = "@" + NON_SPACE + "+"
@@ -67,7 +69,7 @@ def _decode_escapes(text: str) -> str:
     return _SURROGATES.sub("\ufffd", decoded)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _decode_escapes_udf(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None or t is pd.NA else _decode_escapes(t))
 

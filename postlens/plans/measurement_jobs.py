@@ -26,6 +26,81 @@ MEASURES = ("long_sepalo", "ancho_sepalo", "long_petalo", "ancho_petalo")
 DATA_COLUMNS = (*MEASURES, "clase")
 ALL_COLUMNS = ("sample_id", *DATA_COLUMNS)
 
+# DuckDB SQL stating the same results over the ``measurements`` table, used by the tests.
+SCAN_CSV_SQL = """
+SELECT sample_id, long_sepalo, ancho_sepalo, long_petalo, ancho_petalo, clase FROM measurements
+"""
+
+FILTER_GREATER_SQL = """
+SELECT sample_id, long_sepalo, ancho_sepalo, long_petalo, ancho_petalo, clase
+FROM measurements WHERE long_sepalo > 5 AND NOT isnan(long_sepalo)
+"""
+
+LENGTH_DIFFERENCE_SQL = """
+SELECT sample_id,
+       CASE WHEN isnan(long_sepalo) OR isnan(long_petalo) THEN NULL
+            ELSE long_sepalo - long_petalo END AS diff
+FROM measurements
+"""
+
+NEGATE_COLUMN_SQL = """
+SELECT sample_id, CASE WHEN isnan(ancho_sepalo) THEN NULL ELSE -ancho_sepalo END AS neg_ancho_sepalo
+FROM measurements
+"""
+
+MISSING_COUNTS_SQL = """
+SELECT 'sample_id' AS "column", COUNT(*) FILTER (WHERE sample_id IS NULL) AS missing FROM measurements
+UNION ALL SELECT 'long_sepalo', COUNT(*) FILTER (WHERE long_sepalo IS NULL OR isnan(long_sepalo)) FROM measurements
+UNION ALL SELECT 'ancho_sepalo', COUNT(*) FILTER (WHERE ancho_sepalo IS NULL OR isnan(ancho_sepalo)) FROM measurements
+UNION ALL SELECT 'long_petalo', COUNT(*) FILTER (WHERE long_petalo IS NULL OR isnan(long_petalo)) FROM measurements
+UNION ALL SELECT 'ancho_petalo', COUNT(*) FILTER (WHERE ancho_petalo IS NULL OR isnan(ancho_petalo)) FROM measurements
+UNION ALL SELECT 'clase', COUNT(*) FILTER (WHERE clase IS NULL) FROM measurements
+"""
+
+CLASS_VALUE_COUNTS_SQL = """
+SELECT clase, count, CAST(row_number() OVER (ORDER BY count DESC, clase) - 1 AS INTEGER) AS position
+FROM (SELECT clase, COUNT(*) AS count FROM measurements WHERE clase IS NOT NULL GROUP BY clase)
+"""
+
+DUPLICATE_MEASUREMENTS_SQL = """
+SELECT long_sepalo, ancho_sepalo, long_petalo, ancho_petalo, COUNT(*) AS samples,
+       COUNT(DISTINCT clase) AS classes, MIN(sample_id) AS first_sample_id
+FROM measurements
+WHERE long_sepalo IS NOT NULL AND NOT isnan(long_sepalo) AND ancho_sepalo IS NOT NULL AND NOT isnan(ancho_sepalo)
+  AND long_petalo IS NOT NULL AND NOT isnan(long_petalo) AND ancho_petalo IS NOT NULL AND NOT isnan(ancho_petalo)
+GROUP BY long_sepalo, ancho_sepalo, long_petalo, ancho_petalo HAVING COUNT(*) >= 2
+"""
+
+ROW_INDEX_SQL = """
+SELECT sample_id, row_number() OVER (ORDER BY sample_id) - 1 AS row_idx FROM measurements
+"""
+
+SORT_ROWS_SQL = """
+SELECT sample_id, ancho_sepalo,
+       row_number() OVER (ORDER BY CASE WHEN isnan(ancho_sepalo) THEN NULL ELSE ancho_sepalo END
+                          DESC NULLS LAST, sample_id) - 1 AS position
+FROM measurements
+"""
+
+HEAD_ROWS_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY sample_id) - 1 AS row_idx, sample_id, long_sepalo, ancho_sepalo,
+         long_petalo, ancho_petalo, clase FROM measurements) WHERE row_idx < 5
+"""
+
+TAIL_ROWS_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY sample_id) - 1 AS row_idx, sample_id, long_sepalo, ancho_sepalo,
+         long_petalo, ancho_petalo, clase FROM measurements)
+WHERE row_idx >= (SELECT COUNT(*) FROM measurements) - 3
+"""
+
+TAKE_POSITIONS_SQL = """
+SELECT row_idx, long_sepalo, long_petalo FROM (
+  SELECT row_number() OVER (ORDER BY sample_id) - 1 AS row_idx, long_sepalo, long_petalo FROM measurements)
+WHERE row_idx IN (4, 10)
+"""
+
 
 def _measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "measurements")
