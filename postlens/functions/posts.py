@@ -99,9 +99,15 @@ def decode_post_value(value: Column) -> Column:
     return F.struct(valid.alias("valid"), *fields)
 
 
+# Timestamps in JSON documents keep microseconds and an explicit UTC offset.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def encode_json(*cols: str) -> Column:
     """A JSON object of the named columns; NULL values are written as ``null``."""
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    return F.to_json(
+        F.struct(*cols), {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP_FORMAT}
+    )
 
 
 # Post creation times: ISO-like text or the API's "Www Mmm DD HH:MM:SS +0000 YYYY" form.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.posts import encode_json
+from postlens.functions.posts import JSON_TIMESTAMP_FORMAT, encode_json
 
 
 def _es_parts(location: str) -> tuple[str, str]:
@@ -57,6 +57,5 @@ def read_current_documents(spark: SparkSession, location: str) -> DataFrame:
 def read_current_fields(spark: SparkSession, location: str, schema_ddl: str) -> DataFrame:
     """Latest version of every document, with its JSON source expanded to columns."""
     current = read_current_documents(spark, location)
-    return current.select("doc_id", F.from_json("source", schema_ddl).alias("d")).select(
-        "doc_id", "d.*"
-    )
+    parsed = F.from_json("source", schema_ddl, {"timestampFormat": JSON_TIMESTAMP_FORMAT})
+    return current.select("doc_id", parsed.alias("d")).select("doc_id", "d.*")
