@@ -83,20 +83,24 @@ def count_field(v: Column, field: str) -> Column:
     return F.try_variant_get(v, f"$.{field}", "bigint")
 
 
-def decode_post_value(value: Column) -> Column:
-    """Decode a binary message into a struct ``valid`` plus the ten post fields.
-
-    A record is valid when its value is UTF-8 text holding one JSON object whose counts
-    are absent, null or JSON integers.  Absent keys and JSON null give NULL; other keys
-    are ignored.  Fields of an invalid record are NULL.
-    """
-    v = json_object(utf8_text(value))
-    valid = F.coalesce(v.isNotNull() & counts_are_integers(v), F.lit(False))
-    fields = []
-    for f in POST_FIELDS:
-        col = count_field(v, f) if f in COUNT_FIELDS else text_field(v, f)
-        fields.append(F.when(valid, col).alias(f))
-    return F.struct(valid.alias("valid"), *fields)
+def post_variant(value: Column) -> Column:
+    """A binary message value parsed as a VARIANT when it is UTF-8 text holding one JSON
+    object, else NULL.  Parse it once per record and derive everything else from it."""
+    return json_object(utf8_text(value))
+
+
+def post_is_valid(v: Column) -> Column:
+    """True when the parsed value is an object whose counts are absent, null or JSON
+    integers; never NULL."""
+    return F.coalesce(v.isNotNull() & counts_are_integers(v), F.lit(False))
+
+
+def post_fields(v: Column) -> list[Column]:
+    """The ten post fields of a parsed value: text fields as text, counts as BIGINT.
+    Absent keys and JSON null give NULL; other keys are ignored."""
+    return [
+        (count_field(v, f) if f in COUNT_FIELDS else text_field(v, f)).alias(f) for f in POST_FIELDS
+    ]
 
 
 # Timestamps in JSON documents keep microseconds and an explicit UTC offset.

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions.posts import POST_FIELDS, parse_created_at, utc_day
 from postlens.operators.ranking import dense_position
+from postlens.operators.rows import select_where
 from postlens.session import fresh_dir
 from postlens.sources.archive import publishable, rejected
 from postlens.sources.tables import read_table
@@ -39,31 +40,52 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_partition_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: records, offset range and gaps, bad records, re-sends and
     the first and last append time."""
-    decoded = decode_records(_records(spark, tables_dir)).select(
-        "topic", "partition", "offset", "ts", "value", "valid"
-    )
-    # Re-sends: valid records whose bytes equal an earlier record of the partition.
-    same_value = decoded.where("valid").groupBy("topic", "partition", "value").agg(
-        (F.count(F.lit(1)) - 1).alias("again")
+    return partition_audit(_records(spark, tables_dir))
+
+
+def partition_audit(records: DataFrame) -> DataFrame:
+    """Audit of a topic's records per (topic, partition), in one scan and one parse.
+
+    Records are first combined per partition and value digest (SHA-256 of the value
+    bytes, with their length): equal values are re-sends of each other, and validity is
+    a function of the value, so each such group is either all valid or all bad.  Only
+    these digests and small per-group figures cross the shuffle, never the values.
+    """
+    decoded = decode_records(records).select(
+        "topic",
+        "partition",
+        "offset",
+        "ts",
+        "valid",
+        F.sha2(F.col("value"), 256).alias("digest"),
+        F.octet_length("value").alias("size"),
     )
-    resent = same_value.groupBy("topic", "partition").agg(F.sum("again").alias("resent"))
-    stats = decoded.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("records"),
+    per_value = decoded.groupBy("topic", "partition", "digest", "size").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bool_and("valid").alias("valid"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
-        F.count_if(~F.col("valid")).alias("bad"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
-    return stats.join(resent, ["topic", "partition"], "left").select(
+    stats = per_value.groupBy("topic", "partition").agg(
+        F.sum("n").alias("records"),
+        F.min("min_offset").alias("min_offset"),
+        F.max("max_offset").alias("max_offset"),
+        F.sum(F.when(~F.col("valid"), F.col("n")).otherwise(0)).alias("bad"),
+        F.sum(F.when(F.col("valid"), F.col("n") - 1).otherwise(0)).alias("resent"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
+    return stats.select(
         "topic",
         "partition",
-        "records",
+        F.col("records").cast("bigint").alias("records"),
         "min_offset",
         "max_offset",
-        (F.col("max_offset") - F.col("min_offset") + 1 - F.col("records")).alias("gaps"),
-        "bad",
-        F.coalesce("resent", F.lit(0)).cast("bigint").alias("resent"),
+        (F.col("max_offset") - F.col("min_offset") + 1 - F.col("records")).cast("bigint").alias("gaps"),
+        F.col("bad").cast("bigint").alias("bad"),
+        F.col("resent").cast("bigint").alias("resent"),
         "first_ts",
         "last_ts",
     )
@@ -117,21 +139,25 @@ def upsert_posts_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_word_counts(index_docs: DataFrame, index_name: str = "word_count") -> DataFrame:
     """One row per word of a keyless count index: documents, largest number and the
     number of its latest document (greatest written_at, batch_id, doc_id)."""
-    v = F.try_parse_json(F.col("source"))
     docs = index_docs.where(F.col("index_name") == F.lit(index_name)).select(
         "doc_id",
         "batch_id",
         "written_at",
-        v.alias("v"),
+        F.try_parse_json(F.col("source")).alias("v"),
     )
-    typed = docs.where(
+    well_typed = (
         F.schema_of_variant("v").startswith("OBJECT")
         & (F.schema_of_variant(F.variant_get("v", "$.word", "variant")) == "STRING")
         & (F.schema_of_variant(F.variant_get("v", "$.number", "variant")) == "BIGINT")
-    ).select(
-        F.variant_get("v", "$.word", "string").alias("word"),
-        F.variant_get("v", "$.number", "bigint").alias("number"),
-        F.struct("written_at", "batch_id", "doc_id").alias("order"),
+    )
+    typed = select_where(
+        docs,
+        well_typed,
+        [
+            F.variant_get("v", "$.word", "string").alias("word"),
+            F.variant_get("v", "$.number", "bigint").alias("number"),
+            F.struct("written_at", "batch_id", "doc_id").alias("order"),
+        ],
     )
     return typed.groupBy("word").agg(
         F.count(F.lit(1)).alias("docs"),

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.posts import POST_FIELDS
+from postlens.operators.rows import select_where
 
 _EDGE_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
 
 
-def _parsed(line: Column) -> Column:
+def parsed_line(line: Column) -> Column:
+    """The line parsed as a VARIANT when it holds exactly one JSON value, else NULL."""
     core = F.regexp_replace(line, _EDGE_SPACE, "")
     # try_parse_json stops after the first complete value; a closing bracket at the end
     # makes sure no text follows an object or array.
@@ -27,9 +29,11 @@ def _parsed(line: Column) -> Column:
     return F.when(whole, F.try_parse_json(core))
 
 
-def reject_reason(line: Column) -> Column:
-    """Why a line cannot be published, or NULL when it can."""
-    v = _parsed(line)
+def reject_reason(line: Column, v: Column | None = None) -> Column:
+    """Why a line cannot be published, or NULL when it can.  ``v`` is the line already
+    parsed with ``parsed_line``, when at hand."""
+    if v is None:
+        v = parsed_line(line)
     shape = F.schema_of_variant(v)
     missing = F.lit(False)
     for k in POST_FIELDS:
@@ -42,29 +46,35 @@ def reject_reason(line: Column) -> Column:
     )
 
 
-def post_message(line: Column) -> Column:
-    """The ten post keys of a valid line as a JSON object, values unchanged."""
-    v = _parsed(line)
+def post_message(v: Column) -> Column:
+    """The ten post keys of a parsed valid line as a JSON object, values unchanged."""
     members = [
         F.concat(F.lit(f'"{k}":'), F.to_json(F.variant_get(v, f"$.{k}", "variant"))) for k in POST_FIELDS
     ]
     return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
+def _staged(lines: DataFrame, line_col: str) -> DataFrame:
+    # Each line is parsed once, in its own projection; later steps read ``_v``.
+    return lines.withColumn("_v", parsed_line(F.col(line_col)))
+
+
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines with ``reason`` (NULL for publishable ones)."""
-    return lines.withColumn("reason", reject_reason(F.col(line_col)))
+    return _staged(lines, line_col).select(
+        *lines.columns, reject_reason(F.col(line_col), F.col("_v")).alias("reason")
+    )
 
 
 def publishable(lines: DataFrame, keys: list[str], line_col: str = "line") -> DataFrame:
     """Valid lines as ``keys`` plus the message ``value``."""
-    return (
-        classify_lines(lines, line_col)
-        .where(F.col("reason").isNull())
-        .select(*keys, post_message(F.col(line_col)).alias("value"))
+    reason = reject_reason(F.col(line_col), F.col("_v"))
+    return select_where(
+        _staged(lines, line_col), reason.isNull(), [*keys, post_message(F.col("_v")).alias("value")]
     )
 
 
 def rejected(lines: DataFrame, keys: list[str], line_col: str = "line") -> DataFrame:
     """Rejected lines as ``keys`` plus ``reason``."""
-    return classify_lines(lines, line_col).where(F.col("reason").isNotNull()).select(*keys, "reason")
+    reason = reject_reason(F.col(line_col), F.col("_v"))
+    return select_where(_staged(lines, line_col), reason.isNotNull(), [*keys, reason.alias("reason")])

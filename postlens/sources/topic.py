@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.posts import decode_post_value
+from postlens.functions.posts import POST_FIELDS, post_fields, post_is_valid, post_variant
+from postlens.operators.rows import select_where
 
 TOPIC_SCHEMA_DDL = (
     "topic STRING, partition INT, offset BIGINT, ts TIMESTAMP, key BINARY, value BINARY"
@@ -81,23 +82,34 @@ def read_topic_stream(
     return reader.parquet(location)
 
 
+def _parsed(records: DataFrame) -> DataFrame:
+    # The JSON parse gets its own projection; every later step reads the ``_v`` column.
+    return records.withColumn("_v", post_variant(F.col("value")))
+
+
 def decode_records(records: DataFrame) -> DataFrame:
-    """Records with their post decoded: ``valid`` plus the ten post fields."""
-    decoded = records.withColumn("_post", decode_post_value(F.col("value")))
-    return decoded.select(*records.columns, "_post.*")
+    """Records with ``valid`` plus the ten post fields (NULL for invalid records).
+
+    A record is valid when its value is UTF-8 text holding one JSON object whose counts
+    are absent, null or JSON integers.  Each value is parsed once.
+    """
+    v = F.col("_v")
+    valid = post_is_valid(v)
+    fields = [F.when(valid, c).alias(f) for c, f in zip(post_fields(v), POST_FIELDS)]
+    return _parsed(records).select(*records.columns, valid.alias("valid"), *fields)
 
 
 def valid_posts(records: DataFrame) -> DataFrame:
     """Decoded records that hold a valid post, with ``partition``, ``offset``, ``ts``."""
-    return decode_records(records).where(F.col("valid")).drop("valid", "key", "value")
+    keep = [c for c in records.columns if c not in ("key", "value")]
+    v = F.col("_v")
+    return select_where(_parsed(records), post_is_valid(v), [*keep, *post_fields(v)])
 
 
 def bad_records(records: DataFrame) -> DataFrame:
     """Records that cannot be decoded, with their raw value, for quarantine."""
-    return (
-        decode_records(records)
-        .where(~F.col("valid"))
-        .select("topic", "partition", "offset", "ts", "value")
+    return select_where(
+        _parsed(records), ~post_is_valid(F.col("_v")), ["topic", "partition", "offset", "ts", "value"]
     )
 
 
