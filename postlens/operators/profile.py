@@ -32,62 +32,94 @@ def _value_at(r: Column) -> Column:
     return F.min(F.when((F.col("before") <= r) & (r < F.col("before") + F.col("w")), F.col("v")))
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> DataFrame:
-    """One row with ``q0, q1, ...``: exact linearly interpolated quantiles of ``column``
-    (NULL and NaN ignored; NULL when no value remains)."""
-    v = present(F.col(column), _is_float(df, column)).cast("double")
-    values = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    weighted = values.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    cum = sorted_prefix_sums(weighted, [F.col("v")], F.col("w"), "before")
-    n = values.select(F.count(F.lit(1))).scalar()
+def present_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Long form ``(column, v)`` of every present value of ``columns``, as doubles."""
+    pairs = F.array(
+        *[
+            F.struct(F.lit(c).alias("column"), present(F.col(c), _is_float(df, c)).cast("double").alias("v"))
+            for c in columns
+        ]
+    )
+    return df.select(F.inline(pairs)).where(F.col("v").isNotNull())
+
+
+def _column_list(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # One row per requested column, so that columns without any value still appear.
+    return df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column string, _ord int")
+
+
+def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """One row per column with ``q0, q1, ...``: exact linearly interpolated quantiles
+    (NULL and NaN ignored; NULL when a column has no value).
+
+    All columns share one range sort of ``(column, value, weight)`` triples; positions
+    are made relative to each column's first position.
+    """
+    weighted = present_values(df, columns).groupBy("column", "v").agg(F.count(F.lit(1)).alias("w"))
+    cum = sorted_prefix_sums(weighted, [F.col("column"), F.col("v")], F.col("w"), "before")
+    # One row per requested column: its size is bounded by len(columns).
+    bounds = cum.groupBy("column").agg(F.min("before").alias("_start"), F.sum("w").alias("_n"))
+    rel = cum.join(F.broadcast(bounds), "column").withColumn("before", F.col("before") - F.col("_start"))
     outs = []
     for i, p in enumerate(probs):
-        pos = (n - 1) * F.lit(float(p))
-        lo = F.floor(pos)
-        hi = F.ceil(pos)
-        outs += [_value_at(lo).alias(f"_lo{i}"), _value_at(hi).alias(f"_hi{i}"), F.first(pos - lo).alias(f"_f{i}")]
-    picked = cum.agg(*outs)
-    return picked.select(
+        pos = (F.col("_n") - 1) * F.lit(float(p))
+        outs += [
+            _value_at(F.floor(pos)).alias(f"_lo{i}"),
+            _value_at(F.ceil(pos)).alias(f"_hi{i}"),
+            F.first(pos - F.floor(pos)).alias(f"_f{i}"),
+        ]
+    picked = rel.groupBy("column").agg(*outs)
+    return _column_list(df, columns).join(picked, "column", "left").select(
+        "column",
         *[
             (F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}")).alias(f"q{i}")
             for i in range(len(probs))
-        ]
+        ],
     )
 
 
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> DataFrame:
+    """One row with ``q0, q1, ...``: exact linearly interpolated quantiles of ``column``."""
+    return column_quantiles(df, [column], probs).drop("column")
+
+
 def column_moments(df: DataFrame, column: str) -> DataFrame:
     """One row: count, mean, sample std (NULL below 2 values), min and max."""
-    v = present(F.col(column), _is_float(df, column)).cast("double")
-    return df.select(v.alias("v")).agg(
+    return all_column_moments(df, [column]).drop("column")
+
+
+def all_column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column: count, mean, sample std (NULL below 2 values), min, max."""
+    moments = present_values(df, columns).groupBy("column").agg(
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
         F.when(F.count("v") >= 2, F.stddev_samp("v")).alias("std"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
+    return _column_list(df, columns).join(moments, "column", "left").select(
+        "column", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min", "max"
+    )
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, std, min, p25, p50, p75, max (exact quartiles).
 
-    Each column's statistics form one row; the quartiles join it as scalar subqueries.
+    One aggregation gives the moments of all columns and one shared sort their
+    quartiles; both results have one row per column.
     """
-    out = None
-    for c in columns:
-        quartiles = exact_quantiles(df, c, [0.25, 0.5, 0.75])
-        one = column_moments(df, c).select(
-            F.lit(c).alias("column"),
-            "count",
-            "mean",
-            "std",
-            "min",
-            quartiles.select("q0").scalar().alias("p25"),
-            quartiles.select("q1").scalar().alias("p50"),
-            quartiles.select("q2").scalar().alias("p75"),
-            "max",
-        )
-        out = one if out is None else out.unionByName(one)
-    return out
+    quartiles = column_quantiles(df, columns, [0.25, 0.5, 0.75])
+    return all_column_moments(df, columns).join(quartiles, "column").select(
+        "column",
+        "count",
+        "mean",
+        "std",
+        "min",
+        F.col("q0").alias("p25"),
+        F.col("q1").alias("p50"),
+        F.col("q2").alias("p75"),
+        "max",
+    )
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
