@@ -103,6 +103,30 @@ def test_count_history_is_one_to_n(spark, tables):
     assert {(r.word, r.number) for r in rows} == {(w, i) for w, n in counts.items() for i in range(1, n + 1)}
 
 
+def test_count_history_over_several_batches_and_a_restart(spark, tables):
+    topic = _split_topic(tables, 4)
+    work = tempfile.mkdtemp(prefix="history-")
+    stop = read_table(spark, tables, "stop_words")
+    files = sorted(os.listdir(topic))
+    hidden = f"{work}/hidden"
+    os.makedirs(hidden)
+    for f in files[3:]:
+        os.rename(f"{topic}/{f}", f"{hidden}/{f}")
+    # Three micro-batches of one file each, then a restart that finds the last file.
+    q = topic_streams.count_history_stream(
+        spark, topic, f"{work}/index", f"{work}/ckpt", stop, max_files_per_trigger=1)
+    run_to_end(q)
+    assert len(q.recentProgress) >= 3
+    for f in files[3:]:
+        os.rename(f"{hidden}/{f}", f"{topic}/{f}")
+    run_to_end(topic_streams.count_history_stream(
+        spark, topic, f"{work}/index", f"{work}/ckpt", stop, max_files_per_trigger=1))
+    rows = read_current_fields(spark, f"{work}/index", "word STRING, number BIGINT").collect()
+    counts = R.word_counts([p["tweet"] for _, p in _decoded(spark, tables)], _stop(spark, tables))
+    assert len(rows) == sum(counts.values())
+    assert {(r.word, r.number) for r in rows} == {(w, i) for w, n in counts.items() for i in range(1, n + 1)}
+
+
 def test_windowed_word_count(spark, tables):
     stop = _stop(spark, tables)
     expected = Counter()
