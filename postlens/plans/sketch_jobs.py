@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.words import text_words
+from postlens.session import spread_for_row_work
 from postlens.sources.tables import read_table
 
 
 def _words(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
-    posts = read_table(spark, tables_dir, "tweets")
+    posts = spread_for_row_work(read_table(spark, tables_dir, "tweets"))
     return text_words(posts, "tweet", read_table(spark, tables_dir, "stop_words"), keep=keep)
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from postlens.functions.text import clean_text, cleaning_audit, split_words
 from postlens.operators.ranking import top_k_per_group
 from postlens.operators.words import count_bigrams, count_words, text_words
-from postlens.session import fresh_dir
+from postlens.session import fresh_dir, spread_for_row_work
 from postlens.sources.tables import read_table
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "tweets")
+    # Text cleaning is the costly part of every job here: spread it over all cores.
+    return spread_for_row_work(read_table(spark, tables_dir, "tweets"))
 
 
 def _stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:

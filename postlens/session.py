@@ -48,3 +48,17 @@ def maybe_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_ROW_LIMIT) ->
     if row_count_at_most(df, limit):
         return F.broadcast(df)
     return df
+
+
+def spread_for_row_work(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has task slots, before
+    CPU-heavy per-row work such as text cleaning.
+
+    A scan that already yields that many partitions is returned unchanged, so large
+    inputs get no extra shuffle; a few large files or row groups (which a scan cannot
+    split) are redistributed round-robin so that every core gets a share.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
