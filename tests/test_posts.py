@@ -1,6 +1,7 @@
 """Post, status, revenue and table-basics jobs against plain-Python references."""
 
 import json
+import math
 import re
 from collections import Counter
 
@@ -139,3 +140,40 @@ def test_sequences_and_declared_tables(spark, tables):
     assert [r.column_name for r in sorted(shape, key=lambda r: r.position)] == list(R.KEYS)
     assert {r.row_count for r in shape} == {read_table(spark, tables, "tweets").count()}
     assert {r.data_type for r in shape} == {"string", "bigint"}
+
+
+def test_post_metrics_describe_matches_pandas(spark, tables):
+    import math
+
+    import pandas as pd
+
+    pdf = read_table(spark, tables, "tweets").select(
+        "retweet_count", "favorite_count", "followers_count").toPandas()
+    got = {r.column: r for r in P.post_metrics_describe(spark, tables).collect()}
+    assert set(got) == {"retweet_count", "favorite_count", "followers_count"}
+
+    def close(a, b):
+        if b is None:
+            return a is None
+        return a is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+    for c, r in got.items():
+        s = pdf[c].dropna().astype(float)
+        assert r["count"] == len(s)
+        expected = {
+            "mean": s.mean(), "std": s.std(ddof=1) if len(s) >= 2 else None, "min": s.min(), "max": s.max(),
+            "p25": s.quantile(0.25), "p50": s.quantile(0.5), "p75": s.quantile(0.75),
+        }
+        for name, value in expected.items():
+            value = None if value is None or pd.isna(value) else float(value)
+            assert close(r[name], value), (c, name, r[name], value)
+
+
+def test_describe_of_an_empty_column(spark):
+    from postlens.operators.profile import describe
+
+    df = spark.createDataFrame([(None, 1), (None, 4)], "a bigint, b bigint")
+    got = {r.column: r for r in describe(df, ["a", "b"]).collect()}
+    assert got["a"]["count"] == 0
+    assert all(got["a"][k] is None for k in ("mean", "std", "min", "p25", "p50", "p75", "max"))
+    assert (got["b"]["count"], got["b"]["p50"], got["b"]["std"]) == (2, 2.5, math.sqrt(4.5))

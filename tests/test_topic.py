@@ -303,3 +303,14 @@ def test_archive_publish_and_rejects_cover_every_line(spark, tables):
 def test_index_current_counts_laws(spark, tables):
     rows = topic_jobs.index_current_counts(spark, tables).collect()
     assert all(r.current <= r.max_number and r.docs >= 1 for r in rows)
+
+
+def test_word_count_from_a_start_time_counts_only_later_records(spark, tables):
+    decoded = _decoded(spark, tables)
+    times = sorted(r.ts for r, _ in decoded)
+    started = times[len(times) // 2]
+    expected = R.word_counts([p["tweet"] for r, p in decoded if r.ts >= started], _stop(spark, tables))
+    got = stream_jobs.stream_word_count_since(spark, tables, started).collect()
+    assert {r.word: r.number for r in got} == dict(expected)
+    # Started now, over a stored topic: nothing has arrived since.
+    assert stream_jobs.stream_word_count_latest_offset(spark, tables).count() == 0
