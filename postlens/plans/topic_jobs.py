@@ -205,21 +205,46 @@ def replay_schedule(lines: DataFrame, start_ts, per_second: float = 1.0) -> Data
     return ranked.select("file_name", "line_no", "value", "seq", send_at.alias("send_at"))
 
 
+def store_replay_schedule(schedule: DataFrame, path: str) -> None:
+    """Write a replay schedule as a Parquet table ordered by ``seq``, so that a range
+    of ``seq`` values reads only the row groups that hold it."""
+    schedule.repartitionByRange("seq").sortWithinPartitions("seq").write.mode("overwrite").parquet(path)
+
+
 def replay_paced(
-    schedule: DataFrame, topic: str, checkpoint: str, per_second: int = 1, topic_name: str = "posts_raw"
+    spark: SparkSession,
+    schedule_path: str,
+    topic: str,
+    checkpoint: str,
+    per_second: int = 1,
+    topic_name: str = "posts_raw",
 ) -> StreamingQuery:
-    """Publish scheduled posts at ``per_second`` posts per second: a rate source ticks
-    and each tick sends the post whose ``seq`` equals the tick number."""
-    spark = schedule.sparkSession
+    """Publish a stored replay schedule at ``per_second`` posts per second.
+
+    A rate source ticks ``per_second`` times a second; tick number ``i`` sends the post
+    with ``seq = i``.  Each micro-batch reads only its own range of ``seq`` from the
+    stored schedule, and a restart on the same checkpoint continues where it stopped.
+    Folder topics get one sub-folder per micro-batch, rewritten on replay.
+    """
     ticks = spark.readStream.format("rate").option("rowsPerSecond", str(per_second)).load()
-    plan = schedule.select("seq", F.col("value").alias("message"))
-    due = ticks.join(plan, ticks["value"] == plan["seq"], "inner")
-    messages = to_messages(due, F.col("message"), topic_name)
-    return start(messages, checkpoint, fmt="parquet", path=topic, available_now=False, processing_time="1 second")
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        bounds = batch.agg(F.min("value").alias("lo"), F.max("value").alias("hi")).first()
+        if bounds["lo"] is None:
+            return
+        due = spark.read.parquet(schedule_path).where(F.col("seq").between(bounds["lo"], bounds["hi"]))
+        messages = to_messages(due.sortWithinPartitions("seq"), F.col("value"), topic_name)
+        if topic.startswith("kafka://"):
+            write_messages(messages, topic)
+        else:
+            write_messages(messages, f"{topic.rstrip('/')}/batch_id={batch_id}", mode="overwrite")
+
+    return start(ticks, checkpoint, batch_writer=send, available_now=False, processing_time="1 second")
 
 
 def paced_archive_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive replay plan at one post per second: every valid line with its send
-    time, starting now.  ``replay_paced`` runs it against a live topic."""
+    """The archive replay plan at one post per second: every valid line with its place
+    ``seq`` and send time, starting now.  ``store_replay_schedule`` then
+    ``replay_paced`` publish it to a live topic at that pace."""
     started = spark.sql("select current_timestamp() as t").first()["t"]
     return replay_schedule(_archive(spark, tables_dir), started, 1.0)
