@@ -25,12 +25,10 @@ def exclude_words(df: DataFrame, word_col: str, stop_words: DataFrame | None) ->
     """
     if stop_words is None:
         return df
+    words = stop_word_set(stop_words)
+    if words is not None:
+        return df.where(~F.col(word_col).isin(sorted(words))) if words else df
     stop_words = stop_words.select(F.col("word").alias("_stop")).where(F.col("_stop").isNotNull())
-    if row_count_at_most(stop_words, INLINE_STOP_WORDS_LIMIT):
-        words = sorted({r[0] for r in stop_words.distinct().collect()})
-        if not words:
-            return df
-        return df.where(~F.col(word_col).isin(words))
     return df.join(
         maybe_broadcast(stop_words.distinct()),
         F.col(word_col) == F.col("_stop"),
@@ -38,6 +36,17 @@ def exclude_words(df: DataFrame, word_col: str, stop_words: DataFrame | None) ->
     )
 
 
+def stop_word_set(stop_words: DataFrame, limit: int = INLINE_STOP_WORDS_LIMIT) -> frozenset[str] | None:
+    """The stop list as a set when it has at most ``limit`` entries, else None.
+
+    Only a list proven that small is brought to the driver.
+    """
+    words = stop_words.select("word").where(F.col("word").isNotNull())
+    if not row_count_at_most(words, limit):
+        return None
+    return frozenset(r[0] for r in words.distinct().collect())
+
+
 def cleaned_tokens(df: DataFrame, text_col: str, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """One row per space-separated word of the cleaned text (``token``), with ``keep``."""
     return df.select(*keep, F.explode(split_words(clean_text(F.col(text_col)))).alias("token"))

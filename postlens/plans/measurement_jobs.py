@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions import udfs
 from postlens.operators import ranking
 from postlens.operators.ml import kmeans_converged, train_and_label
 from postlens.operators.profile import (
@@ -263,6 +264,12 @@ def negate_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("sample_id", (-present(F.col("ancho_sepalo"), True)).alias("neg_ancho_sepalo"))
 
 
+def udf_negate_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``negate_column`` through a pandas Series function instead of a native expression."""
+    df = _measurements(spark, tables_dir)
+    return df.select("sample_id", udfs.negate_column(F.col("ancho_sepalo")).alias("neg_ancho_sepalo"))
+
+
 def transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and columns swapped in long form: (sample_id, column, value as text)."""
     return long_form(_measurements(spark, tables_dir), "sample_id", DATA_COLUMNS)

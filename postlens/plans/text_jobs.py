@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions import udfs
 from postlens.functions.text import clean_text, cleaning_audit, split_words
 from postlens.operators.ranking import top_k_per_group
-from postlens.operators.words import count_bigrams, count_words, text_words
+from postlens.operators.words import count_bigrams, count_words, exclude_words, stop_word_set, text_words
 from postlens.session import fresh_dir, spread_for_row_work
 from postlens.sources.tables import read_table
 
@@ -55,6 +56,25 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_word_counts(counts, fresh_dir(spark, "word_count"))
 
 
+def udf_word_frequencies(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``word_frequencies`` through the Python extension points: the cleaner as a scalar
+    function, words from a table function, punctuation stripped by a scalar function
+    and stop words dropped by a predicate object.  Same result, slower path."""
+    stop = stop_word_set(stop_words)
+    cleaned = posts.select(udfs.clean_text_udf(F.col("tweet")).alias("clean"))
+    words = udfs.split_words_lateral(cleaned, "clean").select(udfs.strip_punctuation_udf(F.col("word")).alias("word"))
+    words = words.where(F.col("word") != "")
+    if stop is None:
+        # A stop list too large to ship with the function goes through the join instead.
+        return count_words(exclude_words(words, "word", stop_words))
+    return count_words(words.where(udfs.word_filter_udf(stop)(F.col("word"))))
+
+
+def udf_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word frequencies over all posts computed with Python user functions."""
+    return udf_word_frequencies(_posts(spark, tables_dir), _stop_words(spark, tables_dir))
+
+
 def word_count_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies per post language (NULL language is one group)."""
     words = text_words(_posts(spark, tables_dir), "tweet", _stop_words(spark, tables_dir), keep=["lang"])
