@@ -71,10 +71,11 @@ def running_sum_changelog(
         (F.col("_rows_before") + F.row_number().over(within)).alias("_seq"),
         F.col(value).cast("bigint").alias("_v"),
     )
-    first = numbered.where(F.col("_seq") == 1).select(
-        id_col, F.lit("+I").alias("op"), key, F.col("_new").alias(sum_name)
+    def change(op: str, total: Column) -> Column:
+        return F.struct(F.col(id_col).alias(id_col), F.lit(op).alias("op"), F.col(key).alias(key), total.alias(sum_name))
+
+    # One pass: a key's first row gives +I, every later row -U (previous sum) and +U.
+    changes = F.when(F.col("_seq") == 1, F.array(change("+I", F.col("_new")))).otherwise(
+        F.array(change("-U", F.col("_new") - F.col("_v")), change("+U", F.col("_new")))
     )
-    later = numbered.where(F.col("_seq") > 1)
-    retract = later.select(id_col, F.lit("-U").alias("op"), key, (F.col("_new") - F.col("_v")).alias(sum_name))
-    update = later.select(id_col, F.lit("+U").alias("op"), key, F.col("_new").alias(sum_name))
-    return first.unionByName(retract).unionByName(update)
+    return numbered.select(F.inline(changes))

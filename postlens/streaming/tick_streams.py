@@ -24,11 +24,21 @@ def read_ticks_stream(
     return reader.parquet(location)
 
 
+# Sum of data per bucket id div 2 for buckets above 1, as a SQL derived table whose
+# computed column is filtered outside it.  Sums are 64-bit although readings are 8-bit.
+BUCKET_SUMS_QUERY = """
+SELECT id_res, SUM(data) AS data_sum
+FROM (SELECT id DIV 2 AS id_res, CAST(data AS BIGINT) AS data FROM {ticks})
+WHERE id_res > 1
+GROUP BY id_res
+"""
+
+
 def bucket_sums(ticks: DataFrame) -> DataFrame:
     """Sum of data per bucket ``id div 2`` (integer division: 5 gives 2) for buckets
-    above 1.  Sums are 64-bit although readings are 8-bit; NULL readings are ignored."""
-    bucketed = ticks.select(F.expr("id div 2").alias("id_res"), F.col("data").cast("bigint").alias("data"))
-    return bucketed.where(F.col("id_res") > 1).groupBy("id_res").agg(F.sum("data").alias("data_sum"))
+    above 1, in Spark SQL over ``ticks`` (a table or a stream); NULL readings are
+    ignored."""
+    return ticks.sparkSession.sql(BUCKET_SUMS_QUERY, ticks=ticks)
 
 
 def bucket_sum_stream(
