@@ -59,7 +59,9 @@ def read_topic_stream(
     """A topic as a streaming DataFrame.
 
     ``starting_offsets='latest'`` (Kafka only) counts only records that arrive after the
-    query starts.  A folder transport replays every file once, in arrival order.
+    query starts.  A Kafka topic is read by at least as many tasks as the cluster has
+    task slots (large topic partitions are split by offset range, without a shuffle).
+    A folder transport replays every file once, in arrival order.
     """
     if location.startswith("kafka://"):
         servers, topic = _kafka_parts(location)
@@ -68,6 +70,7 @@ def read_topic_stream(
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic)
             .option("startingOffsets", starting_offsets)
+            .option("minPartitions", str(spark.sparkContext.defaultParallelism))
             .option("failOnDataLoss", "true")
             .load()
         )
