@@ -170,3 +170,23 @@ def whole_word_pattern(keyword: str) -> str:
 def contains_whole_word(c: Column, keyword: str) -> Column:
     """True when the text holds ``keyword`` as a whole word, ignoring case."""
     return F.coalesce(c.rlike(whole_word_pattern(keyword)), F.lit(False))
+
+
+# A mention: '@' not preceded by an ASCII letter, digit or underscore (so e-mail
+# addresses do not count), then the longest run of ASCII letters, digits, '_' and '.'.
+MENTION_HANDLE_PATTERN = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_.]+)"
+# A hashtag: '#' not preceded by a letter, digit or underscore, then the longest run of
+# Unicode letters, digits and '_'.
+HASHTAG_PATTERN = r"(?<![\p{L}\p{N}_])#([\p{L}\p{N}_]+)"
+
+
+def mentioned_handles(c: Column) -> Column:
+    """The accounts mentioned in raw text, in order: trailing dots removed, lower-cased,
+    empty handles dropped."""
+    handles = F.regexp_extract_all(c, F.lit(MENTION_HANDLE_PATTERN), 1)
+    return F.filter(F.transform(handles, lambda h: F.lower(F.regexp_replace(h, r"\.+$", ""))), lambda h: h != "")
+
+
+def hashtags(c: Column) -> Column:
+    """The hashtags of raw text, in order, lower-cased, without the '#'."""
+    return F.transform(F.regexp_extract_all(c, F.lit(HASHTAG_PATTERN), 1), lambda t: F.lower(t))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.posts import API_FIELDS, POST_FIELDS, encode_json, parse_coordinates
-from postlens.functions.text import NON_SPACE, contains_whole_word
+from postlens.functions.text import NON_SPACE, contains_whole_word, mentioned_handles
 from postlens.operators.profile import describe
 from postlens.operators.ranking import head_rows, top_k_per_group
 from postlens.session import fresh_dir
@@ -181,16 +181,31 @@ def url_share_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # A mention: '@' not preceded by an ASCII letter, digit or underscore, then a handle.
-MENTION_HANDLE = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_.]+)"
-
-
 def mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each mentioned handle (trailing dots removed, lower-cased)."""
-    handles = _posts(spark, tables_dir).select(
-        F.explode(F.regexp_extract_all(F.col("tweet"), F.lit(MENTION_HANDLE), 1)).alias("h")
+    handles = _posts(spark, tables_dir).select(F.explode(mentioned_handles(F.col("tweet"))).alias("handle"))
+    return handles.groupBy("handle").agg(F.count(F.lit(1)).alias("mentions"))
+
+
+def mention_graph(posts: DataFrame) -> DataFrame:
+    """Who mentions whom: per (author, mentioned handle), the mentions and the distinct
+    posts holding them.  Rows without an author are left out.
+
+    Occurrences are reduced per (author, handle, post) before the distinct-post count,
+    so a very active author's pairs are pre-aggregated on every task.
+    """
+    pairs = posts.where(F.col("username").isNotNull()).select(
+        "username", "id_str", F.explode(mentioned_handles(F.col("tweet"))).alias("handle")
+    )
+    per_post = pairs.groupBy("username", "handle", "id_str").agg(F.count(F.lit(1)).alias("n"))
+    return per_post.groupBy("username", "handle").agg(
+        F.sum("n").cast("bigint").alias("mentions"), F.count("id_str").alias("posts")
     )
-    cleaned = handles.select(F.lower(F.regexp_replace("h", r"\.+$", "")).alias("handle")).where(F.col("handle") != "")
-    return cleaned.groupBy("handle").agg(F.count(F.lit(1)).alias("mentions"))
+
+
+def user_mention_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of (author, mentioned handle) pairs over the posts table."""
+    return mention_graph(_posts(spark, tables_dir))
 
 
 def search_posts(

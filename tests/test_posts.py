@@ -64,6 +64,21 @@ def test_mentions(spark, tables):
     assert {r.handle: r.mentions for r in P.mention_counts(spark, tables).collect()} == dict(expected)
 
 
+def test_user_mention_graph(spark, tables):
+    pat = re.compile(r"(?<![A-Za-z0-9_])@([A-Za-z0-9_.]+)")
+    mentions, posts = Counter(), {}
+    for r in _rows(spark, tables, "tweets"):
+        if r.username is None:
+            continue
+        for h in pat.findall(r.tweet or ""):
+            h = h.rstrip(".").lower()
+            if h:
+                mentions[(r.username, h)] += 1
+                posts.setdefault((r.username, h), set()).add(r.id_str)
+    got = {(r.username, r.handle): (r.mentions, r.posts) for r in P.user_mention_graph(spark, tables).collect()}
+    assert got == {k: (n, len(posts[k])) for k, n in mentions.items()}
+
+
 def _coords(text):
     try:
         v = json.loads(text)

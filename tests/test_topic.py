@@ -339,3 +339,16 @@ def test_paced_replay_sends_in_order_and_resumes(spark, small_tables):
     # Every post at most once, and the sent posts are exactly the first ones of the plan.
     assert sorted(values) == sorted(expected[: len(values)])
     assert all(r.topic == "posts_raw" and r.key is None for r in sent)
+
+
+def test_stream_hashtag_trends(spark, tables):
+    import regex
+
+    pat = regex.compile(r"(?<![\p{L}\p{N}_])#([\p{L}\p{N}_]+)")
+    expected = Counter()
+    for r, p in _decoded(spark, tables):
+        hour = r.ts.replace(minute=0, second=0, microsecond=0)
+        for tag in pat.findall(p["tweet"] or ""):
+            expected[(hour, tag.lower())] += 1
+    got = {(r.window_start, r.tag): r.number for r in stream_jobs.stream_hashtag_trends(spark, tables).collect()}
+    assert got == dict(expected)
