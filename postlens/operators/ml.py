@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
@@ -47,17 +48,23 @@ def kmeans_converged(
     cluster's centroid as ``c_<feature>``.
     """
     points = complete_rows(df, features).select(id_col, *[F.col(c).cast("double").alias(c) for c in features])
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_vec").transform(points)
-    model = KMeans(k=k, seed=seed, featuresCol="_vec", maxIter=50, tol=0.0).fit(assembled)
-    centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
-        labelled = points.withColumn("cluster", _nearest(features, centroids))
-        means = labelled.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in features]).collect()
-        by_cluster = {r["cluster"]: [r[c] for c in features] for r in means}
-        updated = [by_cluster.get(j, centroids[j]) for j in range(len(centroids))]
-        if updated == centroids:
-            break
-        centroids = updated
+    # Every round scans the points: keep them cached (memory, then local disk) meanwhile.
+    # A lost cached block is recomputed from the source.
+    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        assembled = VectorAssembler(inputCols=list(features), outputCol="_vec").transform(cached)
+        model = KMeans(k=k, seed=seed, featuresCol="_vec", maxIter=50, tol=0.0).fit(assembled)
+        centroids = [list(map(float, c)) for c in model.clusterCenters()]
+        for _ in range(max_rounds):
+            labelled = cached.withColumn("cluster", _nearest(features, centroids))
+            means = labelled.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in features]).collect()
+            by_cluster = {r["cluster"]: [r[c] for c in features] for r in means}
+            updated = [by_cluster.get(j, centroids[j]) for j in range(len(centroids))]
+            if updated == centroids:
+                break
+            centroids = updated
+    finally:
+        cached.unpersist()
     labelled = points.withColumn("cluster", _nearest(features, centroids).cast("int"))
     centre_cols = [
         F.element_at(F.array(*[F.lit(m[i]) for m in centroids]), F.col("cluster") + 1).alias(f"c_{c}")
