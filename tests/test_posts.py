@@ -157,6 +157,18 @@ def test_sequences_and_declared_tables(spark, tables):
     assert {r.data_type for r in shape} == {"string", "bigint"}
 
 
+def test_table_declared_from_a_descriptor_reads_back(spark, tables):
+    from postlens.sources.tables import declare_table_from_descriptor, table_path
+
+    declared = declare_table_from_descriptor(
+        spark, "ticks_from_descriptor", "parquet",
+        "tick_id BIGINT, id BIGINT, data TINYINT, emitted_at TIMESTAMP",
+        {"path": table_path(tables, "ticks")},
+    )
+    assert spark.table("ticks_from_descriptor").count() == declared.count()
+    assert sorted(declared.collect()) == sorted(read_table(spark, tables, "ticks").collect())
+
+
 def test_post_metrics_describe_matches_pandas(spark, tables):
     import math
 
