@@ -67,6 +67,14 @@ def text_words(
     return exclude_words(words, "word", stop_words)
 
 
+def kept_words(tokens: Column, stop: frozenset[str]) -> Column:
+    """The words of a token array that ``text_words`` keeps: punctuation removed, empty
+    words and words in ``stop`` dropped."""
+    stripped = F.transform(tokens, lambda t: strip_punctuation(t))
+    listed = sorted(stop)
+    return F.filter(stripped, lambda w: (w != "") & ~w.isin(listed) if listed else w != "")
+
+
 def count_words(words: DataFrame, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Occurrences per word (and per ``by`` columns) as ``number``."""
     return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("number"))

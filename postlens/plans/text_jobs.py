@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from postlens.functions import udfs
 from postlens.functions.text import clean_text, cleaning_audit, split_words
 from postlens.operators.ranking import top_k_per_group
-from postlens.operators.words import count_bigrams, count_words, exclude_words, stop_word_set, text_words
+from postlens.operators.words import (
+    count_bigrams,
+    count_words,
+    exclude_words,
+    kept_words,
+    stop_word_set,
+    text_words,
+)
 from postlens.session import fresh_dir, spread_for_row_work
 from postlens.sources.tables import read_table
 
@@ -107,22 +114,34 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_clean_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per language: rows, NULL texts, texts cleaned to nothing, tokens and kept words."""
+    """Per language: rows, NULL texts, texts cleaned to nothing, tokens and kept words.
+
+    Each text is cleaned once.  With a stop list small enough to inline, the kept words
+    are counted per row from the same token array, so the whole job is one scan and one
+    aggregation; a larger list goes through the word-level anti-join instead.
+    """
     posts = _posts(spark, tables_dir)
     stop_words = _stop_words(spark, tables_dir)
-    cleaned = posts.select("lang", "tweet", clean_text(F.col("tweet")).alias("clean"))
+    stop = stop_word_set(stop_words)
+    cleaned = posts.select("lang", F.col("tweet").isNull().alias("null_text"), clean_text(F.col("tweet")).alias("clean"))
+    tokens = split_words(F.col("clean"))
     per_row = cleaned.select(
         "lang",
-        F.col("tweet").isNull().alias("null_text"),
+        "null_text",
         (F.col("clean") == "").alias("empty_clean"),
-        F.size(split_words(F.col("clean"))).alias("tokens"),
+        F.size(tokens).alias("tokens"),
+        *([] if stop is None else [F.size(kept_words(tokens, stop)).alias("kept_words")]),
     )
-    row_stats = per_row.groupBy("lang").agg(
+    aggs = [
         F.count(F.lit(1)).alias("posts"),
         F.count_if("null_text").alias("null_text"),
         F.count_if(F.coalesce("empty_clean", F.lit(False))).alias("empty_clean"),
-        F.sum("tokens").alias("tokens"),
-    )
+        F.coalesce(F.sum("tokens"), F.lit(0)).cast("bigint").alias("tokens"),
+    ]
+    if stop is not None:
+        aggs.append(F.coalesce(F.sum("kept_words"), F.lit(0)).cast("bigint").alias("kept_words"))
+        return per_row.groupBy("lang").agg(*aggs)
+    row_stats = per_row.groupBy("lang").agg(*aggs)
     kept = text_words(posts, "tweet", stop_words, keep=["lang"]).groupBy("lang").agg(
         F.count(F.lit(1)).alias("kept_words")
     )
@@ -131,7 +150,7 @@ def text_clean_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         "posts",
         "null_text",
         "empty_clean",
-        F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),
+        "tokens",
         F.coalesce("kept_words", F.lit(0)).cast("bigint").alias("kept_words"),
     )
 
