@@ -24,7 +24,7 @@ def _words(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
 
 
 def approx_distinct_words_per_lang(
-    spark: SparkSession, tables_dir: str, relative_sd: float = 0.005
+    spark: SparkSession, tables_dir: str, relative_sd: float = 0.01
 ) -> DataFrame:
     """Estimated vocabulary size of each post language (NULL language is one group)."""
     return _words(spark, tables_dir, ["lang"]).groupBy("lang").agg(
