@@ -242,6 +242,12 @@ def flatten_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_status(_statuses(spark, tables_dir))
 
 
+# DuckDB SQL stating the hashtag lists of the statuses, used by the tests.
+STATUS_HASHTAGS_SQL = """
+SELECT id_str, list_transform(entities.hashtags, lambda h: h.text) AS hashtags FROM raw_statuses
+"""
+
+
 def status_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtag texts of each status, in order, as a list."""
     return _statuses(spark, tables_dir).select(

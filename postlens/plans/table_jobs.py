@@ -24,6 +24,15 @@ SQL_VIEW_INSERT_SQL = "SELECT entry_id, name, country, revenue FROM revenue_entr
 
 DECLARED_TABLE_READ_SQL = "SELECT tick_id, id, data, emitted_at FROM ticks"
 
+# The posts table's shape from DuckDB's catalog, with its type names written as Spark's.
+TWEET_TABLE_SHAPE_SQL = """
+SELECT CAST(ordinal_position - 1 AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' ELSE lower(data_type) END AS data_type,
+       (SELECT COUNT(*) FROM tweets) AS row_count,
+       CAST((SELECT COUNT(*) FROM information_schema.columns WHERE table_name = 'tweets') AS INTEGER) AS column_count
+FROM information_schema.columns WHERE table_name = 'tweets'
+"""
+
 
 def sequence(spark: SparkSession, n: int, starts: dict[str, int], types: dict[str, str] | None = None) -> DataFrame:
     """``n`` rows whose columns run through integer ranges in step: row ``i`` holds
