@@ -45,7 +45,8 @@ POST_SCHEMA_DDL = (
     "coordinates STRING"
 )
 
-_JSON_EDGE_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
+# White space JSON allows around a value.
+_JSON_SPACE = " \t\n\r"
 
 
 def utf8_text(value: Column) -> Column:
@@ -53,11 +54,64 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.call_function("is_valid_utf8", value), value.cast("string"))
 
 
+# An escape pair; a JSON string literal (once escapes are removed) or any character but
+# a bracket; a whole JSON scalar once strings are blanked to "".  No pattern repeats an
+# alternation, so long texts never make the regex engine recurse per character.
+_JSON_ESCAPE = r"(?s)\\."
+_STRING_OR_NON_BRACKET = r'[^\[\]{}"]+|"[^"]*"|"'
+_JSON_STRING = r'"[^"]*"'
+_JSON_SCALAR = r'^(?:""|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)$'
+
+
+def _balanced(brackets: Column) -> Column:
+    """True when a string of brackets never closes more than it opened and ends level."""
+
+    def step(acc, ch):
+        depth = acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1)
+        return F.struct(depth.alias("depth"), F.least(acc["low"], depth).alias("low"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("low"))
+    end = F.aggregate(F.split(brackets, ""), start, step)
+    return (end["depth"] == 0) & (end["low"] >= 0)
+
+
+def _root_closes_at_end(core: Column) -> Column:
+    """True when the brackets of ``core`` outside strings close the first one only at
+    the very end, so nothing bracketed follows the first value.  A flat object or
+    array leaves just its own pair and needs no further walk."""
+    brackets = F.regexp_replace(F.regexp_replace(core, _JSON_ESCAPE, ""), _STRING_OR_NON_BRACKET, "")
+    inner = F.substring(brackets, 2, F.greatest(F.length(brackets) - 2, F.lit(0)))
+    return (F.length(brackets) >= 2) & F.when(inner == "", F.lit(True)).otherwise(_balanced(inner))
+
+
+def parse_json_text(text: Column) -> Column:
+    """The text parsed as a VARIANT when, apart from white space at both ends, it is
+    exactly one JSON value; NULL otherwise.
+
+    ``try_parse_json`` stops after the first complete value, so ``{"a":1}}`` or two
+    objects in a row would parse.  The text is accepted only when its first value ends
+    at its last character: an object or array must end with its unescaped closing
+    bracket, with its brackets outside strings first balancing there; a scalar must be
+    the whole text.
+    """
+    core = F.btrim(text, F.lit(_JSON_SPACE))
+    first = F.substring(core, 1, 1)
+    last = F.substring(core, -1, 1)
+    closes_root = ((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
+    # The last character must not be an escaped bracket (a backslash never precedes the
+    # end of a JSON object or array).
+    unescaped = F.substring(core, -2, 1) != "\\"
+    container = closes_root & unescaped & _root_closes_at_end(core)
+    scalar = ~first.isin("{", "[") & F.regexp_replace(
+        F.regexp_replace(core, _JSON_ESCAPE, ""), _JSON_STRING, '""'
+    ).rlike(_JSON_SCALAR)
+    return F.when(F.coalesce(container | scalar, F.lit(False)), F.try_parse_json(core))
+
+
 def json_object(text: Column) -> Column:
-    """The text parsed as a VARIANT when it holds one JSON object, else NULL."""
-    core = F.regexp_replace(text, _JSON_EDGE_SPACE, "")
-    looks_like_object = core.startswith("{") & core.endswith("}")
-    return F.when(looks_like_object, F.try_parse_json(core))
+    """The text parsed as a VARIANT when it is exactly one JSON object, else NULL."""
+    v = parse_json_text(text)
+    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
 def _json_type(v: Column, field: str) -> Column:
@@ -142,7 +196,7 @@ def _is_json_number(v: Column) -> Column:
 def parse_coordinates(c: Column) -> Column:
     """Struct ``(lon, lat)`` from ``[lon, lat]`` or ``{"coordinates": [lon, lat]}``
     written as JSON text; NULL for anything else."""
-    v = F.try_parse_json(c)
+    v = parse_json_text(c)
     shape = F.schema_of_variant(v)
     arr = F.when(shape.startswith("ARRAY"), v).when(
         shape.startswith("OBJECT"), F.variant_get(v, "$.coordinates", "variant")

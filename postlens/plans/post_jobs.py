@@ -14,6 +14,7 @@ from postlens.functions.posts import API_FIELDS, POST_FIELDS, encode_json, parse
 from postlens.functions.text import NON_SPACE, contains_whole_word, mentioned_handles
 from postlens.operators.profile import describe
 from postlens.operators.ranking import head_rows, top_k_per_group
+from postlens.operators.rows import select_where
 from postlens.session import fresh_dir
 from postlens.sources.tables import read_table
 from postlens.sources.topic import to_messages, write_messages
@@ -149,7 +150,7 @@ def retweet_leaders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
 def post_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longitude and latitude of every post whose coordinates text parses."""
     parsed = _posts(spark, tables_dir).select("id_str", parse_coordinates(F.col("coordinates")).alias("c"))
-    return parsed.where(F.col("c").isNotNull()).select("id_str", "c.lon", "c.lat")
+    return select_where(parsed, F.col("c").isNotNull(), ["id_str", "c.lon", "c.lat"])
 
 
 def post_metrics_describe(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlens.functions.posts import POST_FIELDS, parse_created_at, utc_day
+from postlens.functions.posts import POST_FIELDS, parse_created_at, parse_json_text, utc_day
 from postlens.operators.ranking import dense_position
 from postlens.operators.rows import select_where
 from postlens.session import fresh_dir
@@ -143,7 +143,7 @@ def current_word_counts(index_docs: DataFrame, index_name: str = "word_count") -
         "doc_id",
         "batch_id",
         "written_at",
-        F.try_parse_json(F.col("source")).alias("v"),
+        parse_json_text(F.col("source")).alias("v"),
     )
     well_typed = (
         F.schema_of_variant("v").startswith("OBJECT")

@@ -10,23 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.posts import POST_FIELDS
+from postlens.functions.posts import POST_FIELDS, parse_json_text
 from postlens.operators.rows import select_where
 
-_EDGE_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
-
 
 def parsed_line(line: Column) -> Column:
     """The line parsed as a VARIANT when it holds exactly one JSON value, else NULL."""
-    core = F.regexp_replace(line, _EDGE_SPACE, "")
-    # try_parse_json stops after the first complete value; a closing bracket at the end
-    # makes sure no text follows an object or array.
-    whole = (
-        F.when(core.startswith("{"), core.endswith("}"))
-        .when(core.startswith("["), core.endswith("]"))
-        .otherwise(F.lit(True))
-    )
-    return F.when(whole, F.try_parse_json(core))
+    return parse_json_text(line)
 
 
 def reject_reason(line: Column, v: Column | None = None) -> Column:
