@@ -352,3 +352,21 @@ def test_stream_hashtag_trends(spark, tables):
             expected[(hour, tag.lower())] += 1
     got = {(r.window_start, r.tag): r.number for r in stream_jobs.stream_hashtag_trends(spark, tables).collect()}
     assert got == dict(expected)
+
+
+def test_changelog_stream_equals_stored_changelog(spark, tables):
+    from postlens.streaming import tick_streams
+
+    folder = tempfile.mkdtemp(prefix="ticks-ordered-")
+    t = pq.read_table(os.path.join(tables, "ticks.parquet")).sort_by(
+        [("emitted_at", "ascending"), ("tick_id", "ascending")])
+    n = t.num_rows
+    for i in range(3):
+        pq.write_table(t.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3), f"{folder}/p{i}.parquet")
+    work = tempfile.mkdtemp(prefix="changelog-")
+    q = tick_streams.changelog_stream(spark, folder, f"{work}/sink", f"{work}/ckpt", max_files_per_trigger=1)
+    run_to_end(q)
+    assert len(q.recentProgress) >= 3
+    got = spark.read.parquet(f"{work}/sink").select("tick_id", "op", "id_res", "data_sum").collect()
+    expected = stream_jobs.stream_changelog(spark, tables).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
