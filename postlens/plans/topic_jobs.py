@@ -10,7 +10,7 @@ from postlens.functions.posts import POST_FIELDS, parse_created_at, parse_json_t
 from postlens.operators.ranking import dense_position
 from postlens.operators.rows import select_where
 from postlens.session import fresh_dir
-from postlens.sources.archive import publishable, rejected
+from postlens.sources.archive import publishable, read_line_files, rejected
 from postlens.sources.tables import read_table
 from postlens.sources.topic import decode_records, to_messages, valid_posts, write_messages
 from postlens.streaming.runner import start
@@ -185,6 +185,11 @@ def publish_archive(lines: DataFrame, topic: str, quarantine: str, topic_name: s
     return valid
 
 
+def publish_archive_files(spark: SparkSession, root: str, topic: str, quarantine: str, pattern: str = "*.json") -> DataFrame:
+    """Publish the JSON-lines archive files below ``root``; returns what was published."""
+    return publish_archive(read_line_files(spark, root, pattern), topic, quarantine)
+
+
 def publish_archive_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the archive's valid lines to the topic; returns what was published."""
     work = fresh_dir(spark, "publish_archive_posts")

@@ -7,7 +7,7 @@ may be null or of any JSON type).  Rejected lines carry the first reason that ap
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.posts import POST_FIELDS, parse_json_text
@@ -68,3 +68,39 @@ def rejected(lines: DataFrame, keys: list[str], line_col: str = "line") -> DataF
     """Rejected lines as ``keys`` plus ``reason``."""
     reason = reject_reason(F.col(line_col), F.col("_v"))
     return select_where(_staged(lines, line_col), reason.isNotNull(), [*keys, reason.alias("reason")])
+
+
+def read_line_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """Every line of the text files below ``root`` (matching ``pattern``) as
+    ``(file_name, line_no, line)``: the path relative to ``root`` and the 1-based line
+    number within the file.
+
+    Large files are read in several splits.  Each split keeps its lines in order, so a
+    line's number is its place in the split plus the lines of the file's earlier splits;
+    those come from a table with one row per split, never from gathering a file.
+    """
+    base = root.rstrip("/")
+    if base.startswith("file:"):
+        base = base[len("file:"):].lstrip("/")
+        base = "/" + base
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+        .text(root)
+        .select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.col("value").alias("line"),
+            F.monotonically_increasing_id().alias("_id"),
+        )
+    )
+    # Lines of one split sit together in one task, numbered consecutively.
+    splits = lines.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    relative = F.expr(f"substr(_path, instr(_path, '{base}') + {len(base) + 1})")
+    return lines.join(offsets, ["_path", "_block"]).select(
+        relative.alias("file_name"),
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
+        "line",
+    )

@@ -370,3 +370,29 @@ def test_changelog_stream_equals_stored_changelog(spark, tables):
     got = spark.read.parquet(f"{work}/sink").select("tick_id", "op", "id_res", "data_sum").collect()
     expected = stream_jobs.stream_changelog(spark, tables).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+
+
+def test_archive_files_read_back_with_exact_line_numbers(spark, tables):
+    from postlens.sources.archive import read_line_files
+
+    stored = read_table(spark, tables, "archive_lines").collect()
+    root = tempfile.mkdtemp(prefix="archive-files-")
+    by_file = {}
+    for r in stored:
+        by_file.setdefault(r.file_name, []).append(r)
+    for name, rows in by_file.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("".join(r.line + "\n" for r in sorted(rows, key=lambda r: r.line_no)))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # several splits per file
+    try:
+        got = read_line_files(spark, root, "*.json").collect()
+        published = topic_jobs.publish_archive_files(
+            spark, root, f"{root}-topic", f"{root}-quarantine").count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted((r.file_name, r.line_no, r.line) for r in got) == sorted(
+        (r.file_name, r.line_no, r.line) for r in stored)
+    assert published == topic_jobs.publish_archive_posts(spark, tables).count()
