@@ -58,3 +58,17 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     err = query.exception()
     if err is not None:
         raise err
+
+
+def insert_stream_by_position(
+    df: DataFrame, table: str, checkpoint: str, *, available_now: bool = True
+) -> StreamingQuery:
+    """Append a stream to a declared table, matching columns by position (the stream's
+    columns take the table's names, in order); progress lives in ``checkpoint``."""
+    target = df.sparkSession.table(table).columns
+    if len(target) != len(df.columns):
+        raise ValueError(f"{table} has {len(target)} columns, the stream {len(df.columns)}")
+    writer = df.toDF(*target).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.toTable(table)

@@ -396,3 +396,22 @@ def test_archive_files_read_back_with_exact_line_numbers(spark, tables):
     assert sorted((r.file_name, r.line_no, r.line) for r in got) == sorted(
         (r.file_name, r.line_no, r.line) for r in stored)
     assert published == topic_jobs.publish_archive_posts(spark, tables).count()
+
+
+def test_stream_inserted_into_a_declared_table_by_position(spark, tables):
+    import uuid
+
+    from postlens.plans.table_jobs import declare_sink
+    from postlens.streaming import tick_streams
+    from postlens.streaming.runner import insert_stream_by_position
+
+    work = tempfile.mkdtemp(prefix="insert-")
+    name = f"readings_{uuid.uuid4().hex[:8]}"
+    declare_sink(spark, name, "reading BIGINT, bucket BIGINT, value INT", f"{work}/table")
+    ticks = tick_streams.read_ticks_stream(spark, tables, "ticks.parquet")
+    source = ticks.select("tick_id", "id", F.col("data").cast("int"))
+    run_to_end(insert_stream_by_position(source, name, f"{work}/ckpt"))
+    got = sorted(tuple(r) for r in spark.table(name).collect())
+    expected = sorted((r.tick_id, r.id, r.data) for r in read_table(spark, tables, "ticks").collect())
+    assert spark.table(name).columns == ["reading", "bucket", "value"]
+    assert got == expected
