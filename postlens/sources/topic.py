@@ -71,6 +71,8 @@ def read_topic_stream(
             .option("subscribe", topic)
             .option("startingOffsets", starting_offsets)
             .option("minPartitions", str(spark.sparkContext.defaultParallelism))
+            # Spark gives every query its own consumer group; the prefix names the library.
+            .option("groupIdPrefix", "postlens")
             .option("failOnDataLoss", "true")
             .load()
         )
