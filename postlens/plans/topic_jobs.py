@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postlens.functions.posts import POST_FIELDS, parse_created_at, parse_json_text, utc_day
 from postlens.operators.ranking import dense_position
 from postlens.operators.rows import select_where
-from postlens.session import fresh_dir
+from postlens.session import fresh_dir, spread_for_row_work
 from postlens.sources.archive import publishable, read_line_files, rejected
 from postlens.sources.tables import read_table
 from postlens.sources.topic import decode_records, to_messages, valid_posts, write_messages
@@ -34,7 +34,8 @@ GROUP BY word
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topic_messages")
+    # Decoding JSON is the costly part of every job here: spread it over all cores.
+    return spread_for_row_work(read_table(spark, tables_dir, "topic_messages"))
 
 
 def topic_partition_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
