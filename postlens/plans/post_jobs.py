@@ -15,7 +15,7 @@ from postlens.functions.text import NON_SPACE, contains_whole_word, mentioned_ha
 from postlens.operators.profile import describe
 from postlens.operators.ranking import head_rows, top_k_per_group
 from postlens.operators.rows import select_where
-from postlens.session import fresh_dir
+from postlens.session import fresh_dir, spread_for_row_work
 from postlens.sources.tables import read_table
 from postlens.sources.topic import to_messages, write_messages
 
@@ -76,6 +76,12 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tweets")
 
 
+def _posts_for_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Jobs that run regular expressions or JSON parsing over every post spread the rows
+    # over all cores when the scan yields fewer splits than that.
+    return spread_for_row_work(_posts(spark, tables_dir))
+
+
 def _statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_statuses")
 
@@ -149,7 +155,7 @@ def retweet_leaders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
 
 def post_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longitude and latitude of every post whose coordinates text parses."""
-    parsed = _posts(spark, tables_dir).select("id_str", parse_coordinates(F.col("coordinates")).alias("c"))
+    parsed = _posts_for_text(spark, tables_dir).select("id_str", parse_coordinates(F.col("coordinates")).alias("c"))
     return select_where(parsed, F.col("c").isNotNull(), ["id_str", "c.lon", "c.lat"])
 
 
@@ -175,7 +181,7 @@ def user_post_langs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_share_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per language: rows, rows carrying a link and their share."""
     has_url = F.coalesce(F.col("tweet").rlike(r"(?:www\.|https?://)" + NON_SPACE), F.lit(False))
-    counted = _posts(spark, tables_dir).groupBy("lang").agg(
+    counted = _posts_for_text(spark, tables_dir).groupBy("lang").agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(has_url).alias("with_url")
     )
     return counted.withColumn("share", F.col("with_url") / F.col("posts"))
@@ -184,7 +190,7 @@ def url_share_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
 # A mention: '@' not preceded by an ASCII letter, digit or underscore, then a handle.
 def mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each mentioned handle (trailing dots removed, lower-cased)."""
-    handles = _posts(spark, tables_dir).select(F.explode(mentioned_handles(F.col("tweet"))).alias("handle"))
+    handles = _posts_for_text(spark, tables_dir).select(F.explode(mentioned_handles(F.col("tweet"))).alias("handle"))
     return handles.groupBy("handle").agg(F.count(F.lit(1)).alias("mentions"))
 
 
@@ -206,7 +212,7 @@ def mention_graph(posts: DataFrame) -> DataFrame:
 
 def user_mention_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of (author, mentioned handle) pairs over the posts table."""
-    return mention_graph(_posts(spark, tables_dir))
+    return mention_graph(_posts_for_text(spark, tables_dir))
 
 
 def search_posts(
