@@ -45,15 +45,13 @@ POST_SCHEMA_DDL = (
     "coordinates STRING"
 )
 
-# White space JSON allows around a value.
-_JSON_SPACE = " \t\n\r"
-
-
 def utf8_text(value: Column) -> Column:
     """Binary message value as text; NULL unless it is valid UTF-8."""
     return F.when(F.call_function("is_valid_utf8", value), value.cast("string"))
 
 
+# White space JSON allows around a value.
+_JSON_SPACE = " \t\n\r"
 # An escape pair; a JSON string literal (once escapes are removed) or any character but
 # a bracket; a whole JSON scalar once strings are blanked to "".  No pattern repeats an
 # alternation, so long texts never make the regex engine recurse per character.
@@ -81,6 +79,7 @@ def _root_closes_at_end(core: Column) -> Column:
     array leaves just its own pair and needs no further walk."""
     brackets = F.regexp_replace(F.regexp_replace(core, _JSON_ESCAPE, ""), _STRING_OR_NON_BRACKET, "")
     inner = F.substring(brackets, 2, F.greatest(F.length(brackets) - 2, F.lit(0)))
+    # Flat texts (nothing between the outer pair) skip the walk.
     return (F.length(brackets) >= 2) & F.when(inner == "", F.lit(True)).otherwise(_balanced(inner))
 
 
