@@ -81,8 +81,7 @@ def read_line_files(spark: SparkSession, root: str, pattern: str = "*") -> DataF
     """
     base = root.rstrip("/")
     if base.startswith("file:"):
-        base = base[len("file:"):].lstrip("/")
-        base = "/" + base
+        base = "/" + base[len("file:"):].lstrip("/")
     lines = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
@@ -98,7 +97,11 @@ def read_line_files(spark: SparkSession, root: str, pattern: str = "*") -> DataF
     splits = lines.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    relative = F.expr(f"substr(_path, instr(_path, '{base}') + {len(base) + 1})")
+    # The path below ``root``; just the file's name when the root is not found in it.
+    at = F.instr(F.col("_path"), base)
+    relative = F.when(at > 0, F.substring(F.col("_path"), at + len(base) + 1, 1 << 30)).otherwise(
+        F.substring_index(F.col("_path"), "/", -1)
+    )
     return lines.join(offsets, ["_path", "_block"]).select(
         relative.alias("file_name"),
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
