@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from postlens.plans import measurement_jobs as M
 from postlens.sources.tables import read_table

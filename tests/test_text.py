@@ -1,6 +1,5 @@
 """The cleaner, tokenizer and word counts against a plain-Python statement of them."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions import text as T

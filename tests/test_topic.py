@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from postlens.plans import stream_jobs, topic_jobs
 from postlens.sources.tables import read_table
-from postlens.sources.topic import read_topic, valid_posts
 from postlens.streaming import topic_streams
 from postlens.streaming.runner import run_to_end
 from postlens.sinks.search_index import read_current_fields
