@@ -414,3 +414,25 @@ def test_stream_inserted_into_a_declared_table_by_position(spark, tables):
     expected = sorted((r.tick_id, r.id, r.data) for r in read_table(spark, tables, "ticks").collect())
     assert spark.table(name).columns == ["reading", "bucket", "value"]
     assert got == expected
+
+
+def test_landing_quarantines_bad_records_and_survives_restart(spark, tables):
+    topic = _split_topic(tables, 4)
+    work = tempfile.mkdtemp(prefix="land-")
+    files = sorted(os.listdir(topic))
+    hidden = f"{work}/hidden"
+    os.makedirs(hidden)
+    for f in files[2:]:
+        os.rename(f"{topic}/{f}", f"{hidden}/{f}")
+    for q in topic_streams.land_posts_stream(spark, topic, f"{work}/posts", f"{work}/bad", f"{work}/ckpt"):
+        run_to_end(q)
+    for f in files[2:]:
+        os.rename(f"{hidden}/{f}", f"{topic}/{f}")
+    for q in topic_streams.land_posts_stream(spark, topic, f"{work}/posts", f"{work}/bad", f"{work}/ckpt"):
+        run_to_end(q)
+    landed = [(r.partition, r.offset) for r in spark.read.parquet(f"{work}/posts").collect()]
+    bad = [(r.partition, r.offset) for r in spark.read.parquet(f"{work}/bad").collect()]
+    records = _records(spark, tables)
+    valid = {(r.partition, r.offset) for r, _ in _decoded(spark, tables)}
+    assert sorted(landed) == sorted(valid)
+    assert sorted(bad) == sorted((r.partition, r.offset) for r in records if (r.partition, r.offset) not in valid)
