@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from postlens.functions.posts import POST_FIELDS, parse_created_at, parse_json_text, utc_day
 from postlens.operators.ranking import dense_position
 from postlens.operators.rows import select_where
-from postlens.session import fresh_dir, spread_for_row_work
-from postlens.sources.archive import publishable, read_line_files, rejected
+from postlens.session import checkpoint_root, fresh_dir, spread_for_row_work
+from postlens.sources.archive import classified, publishable, read_line_files, rejected
 from postlens.sources.tables import read_table
 from postlens.sources.topic import decode_records, to_messages, valid_posts, write_messages
 from postlens.streaming.runner import start
@@ -178,9 +178,17 @@ def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_archive(lines: DataFrame, topic: str, quarantine: str, topic_name: str = "posts_raw") -> DataFrame:
     """Validate archive lines, quarantine rejects and publish valid posts as keyless
-    JSON messages, each file's lines in line order.  Returns the published lines."""
-    rejected(lines, ARCHIVE_KEYS).write.mode("append").parquet(quarantine)
-    valid = publishable(lines, ARCHIVE_KEYS)
+    JSON messages, each file's lines in line order.  Returns the published lines.
+
+    Lines are classified once into a checkpoint (``spark.checkpoint.dir``); the
+    quarantine, the messages and the returned rows all read that.
+    """
+    checkpoint_root(lines.sparkSession)
+    checked = classified(lines, ARCHIVE_KEYS).checkpoint(eager=True)
+    checked.where(F.col("reason").isNotNull()).select(*ARCHIVE_KEYS, "reason").write.mode("append").parquet(
+        quarantine
+    )
+    valid = checked.where(F.col("reason").isNull()).select(*ARCHIVE_KEYS, "value")
     ordered = valid.repartition("file_name").sortWithinPartitions("file_name", "line_no")
     write_messages(to_messages(ordered, F.col("value"), topic_name), topic)
     return valid

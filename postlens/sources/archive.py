@@ -56,6 +56,16 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def classified(lines: DataFrame, keys: list[str], line_col: str = "line") -> DataFrame:
+    """Every line as ``keys``, ``reason`` (NULL when publishable) and, for publishable
+    lines, the message ``value``; each line is parsed once."""
+    v = F.col("_v")
+    reason = reject_reason(F.col(line_col), v)
+    return _staged(lines, line_col).select(
+        *keys, reason.alias("reason"), F.when(reason.isNull(), post_message(v)).alias("value")
+    )
+
+
 def publishable(lines: DataFrame, keys: list[str], line_col: str = "line") -> DataFrame:
     """Valid lines as ``keys`` plus the message ``value``."""
     reason = reject_reason(F.col(line_col), F.col("_v"))
