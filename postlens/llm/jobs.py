@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postlens.llm import mixing, simhash, url_filter, warc
+from postlens.llm import (
+    contamination,
+    line_dedup,
+    mixing,
+    quality,
+    simhash,
+    token_files,
+    toxicity,
+    url_filter,
+    vector_search,
+    warc,
+)
 from postlens.session import fresh_dir
 from postlens.sources.tables import read_table
 
@@ -39,3 +53,48 @@ def document_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix all documents so that their sources weigh 1, 2, 3 in turn."""
     return mixing.mix_sources(read_table(spark, tables_dir, "documents"), (1, 2, 3), most_epochs=3).drop("text_hash")
+
+
+def word_tokenizer_file() -> str:
+    """The word vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents as sequence files, then read them back."""
+    folder = fresh_dir(spark, "tokens")
+    index = token_files.write_token_files(read_table(spark, tables_dir, "documents"), folder, word_tokenizer_file())
+    return token_files.read_token_files(index, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find verbatim and edited copies of benchmark items in all documents."""
+    return contamination.find_copies(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity as the labels mark it."""
+    return toxicity.score_documents(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade every document: 0 for poor text, 1 for good text that is toxic, 2 for good
+    and clean text; good text is selected."""
+    labels = read_table(spark, tables_dir, "labels")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
+    return quality.grade_documents(
+        read_table(spark, tables_dir, "documents"), labels.select("doc_id", grade.alias("grade")), grades=3)
+
+
+def documents_without_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove from every document the passages that an earlier one holds."""
+    return line_dedup.remove_shared_passages(read_table(spark, tables_dir, "documents"))

@@ -114,6 +114,18 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
                        & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
 
 
+def _rooted(documents: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, text_hash, fingerprint)`` per document, and for every fingerprint its
+    smallest doc_id and the fingerprint that names its group."""
+    prints = stored(documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                                     fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    roots = connected_components(fingerprint_links(distinct, max_bits))
+    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    return prints, rooted
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` per document: the fingerprint in 16 hex
     digits and the smallest doc_id of the texts connected by links.
@@ -122,12 +134,19 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits
     give repeated results; a NULL doc_id keeps its row and names a group only when the
     group has no other.  Copies share a fingerprint, so a group of any size is one node.
     """
-    prints = stored(documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    roots = connected_components(fingerprint_links(distinct, max_bits))
-    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    prints, rooted = _rooted(documents, shingle_words, max_bits)
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(groups, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One document of each group, the one with the smallest doc_id (NULL counts as
+    largest), with all columns of ``documents``."""
+    prints, rooted = _rooted(documents, shingle_words, max_bits)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = prints.join(rooted, "fingerprint").groupBy("root").agg(F.min(place).alias("first")).select("first.*")
+    d, f = documents.withColumn("_text_hash", F.xxhash64("text")).alias("d"), first.alias("f")
+    same = F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.col("d._text_hash") == F.col("f.text_hash"))
+    return d.join(f, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
