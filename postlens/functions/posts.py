@@ -7,7 +7,7 @@ decoded value or, for any other JSON value, its JSON text.  All of it stays in t
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Post fields read as text and as 64-bit counts, in the order of the flat post shape.
@@ -93,6 +93,8 @@ def parse_json_text(text: Column) -> Column:
     bracket, with its brackets outside strings first balancing there; a scalar must be
     the whole text.
     """
+    # An object may repeat a key; its last value counts.
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     core = F.btrim(text, F.lit(_JSON_SPACE))
     first = F.substring(core, 1, 1)
     last = F.substring(core, -1, 1)
@@ -169,7 +171,7 @@ def encode_json(*cols: str) -> Column:
 
 # Post creation times: ISO-like text or the API's "Www Mmm DD HH:MM:SS +0000 YYYY" form.
 _ISO_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_API_TIME = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} \+0000 \d{4}$"
+_API_TIME = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} \+0000 \d{4}$"
 
 
 def parse_created_at(c: Column) -> Column:

@@ -14,7 +14,7 @@ chains them in their required order:
 6. ``fold_case``: lower-case.
 7. ``keep_alnum``: each run of other characters than letters and the digits 1-9 becomes
    one space, so ``0`` separates words.
-8. ``squeeze_spaces``: repeated spaces collapse and the ends are trimmed.
+8. ``trim_ends``: spaces at the ends go.
 
 Everything but the escape decoding runs inside the JVM (whole-stage code generation).
 Escape decoding has no Spark built-in; it goes through a vectorized pandas UDF that only
@@ -44,8 +44,8 @@ NON_SPACE = r"[^ \t\n\x0b\f\r\x1c-\x1f\x85\xa0]"
 URL_PATTERN = r"(?:www\.|https?://)" + NON_SPACE + "+"
 MENTION_PATTERN = "@" + NON_SPACE + "+"
 NON_ASCII_PATTERN = r"[^\x00-\x7f]"
-# Letters kept by the cleaner: ASCII and basic Cyrillic letters and the digits 1 to 9.
-NON_WORD_RUN_PATTERN = "[^a-zA-Zа-яА-Я1-9]+"
+# What separates words in lower-cased text: anything but a-z and the digits 1 to 9.
+SEPARATOR_PATTERN = "[^a-z1-9]+"
 RETWEET_MARKER = "RT"
 
 _SURROGATES = re.compile("[\ud800-\udfff]")
@@ -55,17 +55,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _decode_escapes(text: str) -> str:
-    """Decode backslash escapes as a Python string literal would.
+    """Decode backslash escapes as a Python string literal would; non-ASCII characters
+    become their UTF-8 bytes read as Latin-1.
 
-    Lone surrogates become U+FFFD; text with an incomplete or unknown escape (such as a
-    trailing backslash) is returned unchanged.
+    Lone surrogates become U+FFFD; in text with an incomplete or unknown escape (such as a
+    trailing backslash) the escapes stay as they are.
     """
     with warnings.catch_warnings():
         warnings.simplefilter("ignore")
         try:
             decoded = codecs.decode(text, "unicode_escape")
         except (UnicodeError, ValueError):
-            return text
+            return text.encode("utf-8", "replace").decode("latin-1")
     return _SURROGATES.sub("\ufffd", decoded)
 
 
@@ -108,18 +109,18 @@ def drop_retweet_marker(c: Column) -> Column:
 
 
 def fold_case(c: Column) -> Column:
-    """Step 6: lower-case; Cyrillic ``ё`` folds to ``е``."""
-    return F.translate(F.lower(c), "ё", "е")
+    """Step 6: lower-case."""
+    return F.lower(c)
 
 
 def keep_alnum(c: Column) -> Column:
-    """Step 7: each run of characters that are not letters or 1-9 becomes one space."""
-    return F.regexp_replace(c, NON_WORD_RUN_PATTERN, " ")
+    """Step 7: each run of characters outside a-z and 1-9 becomes one space."""
+    return F.regexp_replace(c, SEPARATOR_PATTERN, " ")
 
 
-def squeeze_spaces(c: Column) -> Column:
-    """Step 8: collapse repeated spaces and trim both ends."""
-    return F.trim(F.regexp_replace(c, " +", " "))
+def trim_ends(c: Column) -> Column:
+    """Step 8: drop the spaces at both ends."""
+    return F.trim(c)
 
 
 CLEANING_STEPS = (
@@ -130,7 +131,7 @@ CLEANING_STEPS = (
     ("s5_no_rt", drop_retweet_marker),
     ("s6_lower", fold_case),
     ("s7_alnum", keep_alnum),
-    ("s8_clean", squeeze_spaces),
+    ("s8_clean", trim_ends),
 )
 
 

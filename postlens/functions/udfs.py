@@ -4,8 +4,7 @@ The built-in jobs use the native expressions of ``postlens.functions.text``; the
 the same steps as user code would write them, for pipelines that need a custom step
 in Python.  Each has a native twin it must agree with, which the tests check:
 
-- ``clean_text_udf``: a typed scalar function (Arrow-batched) in a projection,
-- ``strip_punctuation_udf``: the same for one word,
+- ``strip_punctuation_udf``: a typed scalar function in a projection,
 - ``WordFilter``: a function object holding a read-only resource (a word set), used
   as a filter predicate,
 - ``SplitWords``: a table function turning one text into zero or more word rows,
@@ -16,7 +15,6 @@ All of them are Arrow-batched, so rows cross to Python in columnar batches.
 
 from __future__ import annotations
 
-import re
 import string
 import sys
 
@@ -27,45 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from postlens.functions.text import (
-    MENTION_PATTERN,
-    NON_ASCII_PATTERN,
-    NON_WORD_RUN_PATTERN,
-    RETWEET_MARKER,
-    URL_PATTERN,
-    _decode_escapes,
-)
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_URL = re.compile(URL_PATTERN)
-_NON_ASCII = re.compile(NON_ASCII_PATTERN)
-_MENTION = re.compile(MENTION_PATTERN)
-_NON_WORD_RUN = re.compile(NON_WORD_RUN_PATTERN)
-_SPACES = re.compile(" +")
 _PUNCTUATION = str.maketrans("", "", string.punctuation)
 
 
-def clean_text_py(text: str | None) -> str | None:
-    """The eight cleaning steps of ``postlens.functions.text`` on one Python string."""
-    if text is None:
-        return None
-    s = _decode_escapes(text) if "\\" in text else text.encode("utf-8").decode("latin-1")
-    s = _URL.sub("URL", s)
-    s = _NON_ASCII.sub("", s)
-    s = _MENTION.sub("USER", s)
-    s = s.replace(RETWEET_MARKER, "")
-    s = s.lower().replace("ё", "е")
-    s = _NON_WORD_RUN.sub(" ", s)
-    return _SPACES.sub(" ", s).strip(" ")
-
-
 def strip_punctuation_py(word: str | None) -> str | None:
     """Delete ASCII punctuation from one word."""
     return None if word is None else word.translate(_PUNCTUATION)
 
 
-clean_text_udf = F.udf(clean_text_py, StringType(), useArrow=True)
 strip_punctuation_udf = F.udf(strip_punctuation_py, StringType(), useArrow=True)
 
 

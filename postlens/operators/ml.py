@@ -37,14 +37,27 @@ def _nearest(features: Sequence[str], centroids: list[list[float]]) -> Column:
     return best
 
 
+def _distance(features: Sequence[str], centroids: list[list[float]]) -> Column:
+    """Squared Euclidean distance to the nearest centroid."""
+    dists = [sum((F.col(c) - F.lit(float(m[i]))) ** 2 for i, c in enumerate(features)) for m in centroids]
+    return F.least(*dists) if len(dists) > 1 else dists[0]
+
+
 def kmeans_converged(
-    df: DataFrame, id_col: str, features: Sequence[str], k: int = 3, seed: int = 7, max_rounds: int = 100
+    df: DataFrame,
+    id_col: str,
+    features: Sequence[str],
+    k: int = 3,
+    seed: int = 7,
+    max_rounds: int = 1000,
+    tolerance: float = 1e-9,
+    start: list[list[float]] | None = None,
 ) -> DataFrame:
     """Cluster complete rows into ``k`` groups and return a converged state.
 
     Spark ML's k-means (k-means|| start) gives the first centroids; Lloyd rounds then
-    run as DataFrame passes until the centroids are exactly the means of their points,
-    so every point is nearest its own centroid.  Output: ``id_col``, ``cluster`` and the
+    run as DataFrame passes until no centroid moves by more than ``tolerance``; ``start``
+    gives other first centroids.  An unfinished state raises an error.  Output: ``id_col``, ``cluster`` and the
     cluster's centroid as ``c_<feature>``.
     """
     points = complete_rows(df, features).select(id_col, *[F.col(c).cast("double").alias(c) for c in features])
@@ -52,17 +65,26 @@ def kmeans_converged(
     # A lost cached block is recomputed from the source.
     cached = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        assembled = VectorAssembler(inputCols=list(features), outputCol="_vec").transform(cached)
-        model = KMeans(k=k, seed=seed, featuresCol="_vec", maxIter=50, tol=0.0).fit(assembled)
-        centroids = [list(map(float, c)) for c in model.clusterCenters()]
+        centroids = start
+        if centroids is None:
+            assembled = VectorAssembler(inputCols=list(features), outputCol="_vec").transform(cached)
+            model = KMeans(k=k, seed=seed, featuresCol="_vec", maxIter=50, tol=0.0).fit(assembled)
+            centroids = [list(map(float, c)) for c in model.clusterCenters()]
         for _ in range(max_rounds):
+            before = centroids
             labelled = cached.withColumn("cluster", _nearest(features, centroids))
             means = labelled.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in features]).collect()
             by_cluster = {r["cluster"]: [r[c] for c in features] for r in means}
-            updated = [by_cluster.get(j, centroids[j]) for j in range(len(centroids))]
-            if updated == centroids:
+            centroids = [by_cluster[j] for j in sorted(by_cluster)]
+            if len(centroids) < k:
+                # An emptied cluster starts again from the point farthest from all centroids.
+                far = cached.withColumn("_d", _distance(features, centroids)).where("_d > 0").orderBy(F.desc("_d"), id_col)
+                centroids += [[row[c] for c in features] for row in far.limit(1).collect()]
+            if len(centroids) == len(before) and all(
+                    abs(x - y) <= tolerance for a, b in zip(centroids, before) for x, y in zip(a, b)):
                 break
-            centroids = updated
+        else:
+            raise RuntimeError(f"centroids still move after {max_rounds} rounds")
     finally:
         cached.unpersist()
     labelled = points.withColumn("cluster", _nearest(features, centroids).cast("int"))

@@ -79,7 +79,7 @@ def dense_position(df: DataFrame, order_cols: Sequence[Column], name: str = "row
 def head_rows(df: DataFrame, order_cols: Sequence[Column], n: int, name: str = "row_idx") -> DataFrame:
     """The first ``n`` rows in ``order_cols`` order with positions 0..n-1 (a top-n)."""
     top = df.orderBy(*order_cols).limit(n)
-    return top.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)) - 1)
+    return top.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)).cast("bigint") - 1)
 
 
 def tail_rows(

@@ -21,6 +21,7 @@ from postlens.operators.profile import (
     present,
     value_counts,
 )
+from postlens.session import maybe_broadcast
 from postlens.sources.tables import read_headerless_csv, read_table
 
 MEASURES = ("long_sepalo", "ancho_sepalo", "long_petalo", "ancho_petalo")
@@ -153,11 +154,11 @@ def group_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_group_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row with a class, joined with its class's mean petal width.
 
-    The class table has one row per distinct label; the planner broadcasts it when
-    its statistics say it is small, and AQE re-plans at run time otherwise.
+    The class table has one row per distinct label and is broadcast after a check of its
+    size, so the rows of a frequent class stay where they are.
     """
     df = _measurements(spark, tables_dir)
-    return df.join(_class_means(df), "clase", "inner").select(*ALL_COLUMNS, "media_ancho_petalo")
+    return df.join(maybe_broadcast(_class_means(df)), "clase", "inner").select(*ALL_COLUMNS, "media_ancho_petalo")
 
 
 def class_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,25 +231,17 @@ def tail_rows(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
 def take_positions(
     spark: SparkSession, tables_dir: str, rows: tuple[int, ...] = (4, 10), columns: tuple[int, ...] = (0, 2)
 ) -> DataFrame:
-    """Rows and data columns picked by 0-based position (rows in sample_id order).
-
-    Positions within the first hundred thousand rows come from a top-n; larger ones
-    number the whole table.
-    """
+    """Rows and data columns picked by 0-based position (rows in sample_id order)."""
     df = _measurements(spark, tables_dir)
     picked = [DATA_COLUMNS[i] for i in columns]
-    wanted = sorted(set(rows))
-    if wanted and wanted[-1] < 100_000:
-        numbered = ranking.head_rows(df, [F.asc("sample_id")], wanted[-1] + 1)
-    else:
-        numbered = ranking.dense_position(df, [F.asc("sample_id")])
-    return numbered.where(F.col("row_idx").isin(wanted)).select("row_idx", *picked)
+    numbered = ranking.dense_position(df, [F.asc("sample_id")])
+    return numbered.where(F.col("row_idx").isin(*rows)).select("row_idx", *picked)
 
 
 def filter_greater(spark: SparkSession, tables_dir: str, threshold: float = 5.0) -> DataFrame:
     """Rows with sepal length strictly above ``threshold`` (NULL and NaN never pass)."""
     df = _measurements(spark, tables_dir)
-    return df.where(present(F.col("long_sepalo"), True) > F.lit(float(threshold))).select(*ALL_COLUMNS)
+    return df.where((F.col("long_sepalo") > F.lit(float(threshold))) & ~F.isnan("long_sepalo")).select(*ALL_COLUMNS)
 
 
 def length_difference(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -166,9 +166,11 @@ def post_metrics_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_posts(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A Bernoulli sample of post rows: each row, repeats included, is kept
-    independently with probability ``fraction``.  Spark draws per input split from the
-    seed, so the same seed over the same stored table gives the same rows."""
-    return _posts(spark, tables_dir).select(*POST_FIELDS).sample(withReplacement=False, fraction=fraction, seed=seed)
+    independently with probability ``fraction``.  The draw is a hash of the seed and the
+    row's place in its file, so it does not depend on how the scan is split."""
+    posts = read_table(spark, tables_dir, "tweets")
+    place = F.xxhash64(F.lit(seed), F.element_at(F.split("_metadata.file_path", "/"), -1), "_metadata.row_index")
+    return posts.where(F.pmod(place, F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000))).select(*POST_FIELDS)
 
 
 def user_post_langs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,12 +288,9 @@ def publish_api_statuses(
     spark: SparkSession, tables_dir: str, keyword: str = "music", lang: str = "en", n: int = 100
 ) -> DataFrame:
     """Search fetched statuses, flatten the newest ``n`` and publish them to the topic as
-    keyless JSON messages; returns the published posts read back from the topic."""
+    keyless JSON messages of eight fields; returns the published posts with their
+    position, newest first."""
     picked = newest_matching_statuses(_statuses(spark, tables_dir), keyword, lang, n)
     topic = fresh_dir(spark, "api_posts_topic")
-    write_messages(to_messages(picked, encode_json("position", *API_FIELDS), "posts_raw"), topic)
-    schema = "position INT, " + ", ".join(
-        f"{f} {'BIGINT' if f.endswith('_count') else 'STRING'}" for f in API_FIELDS
-    )
-    sent = spark.read.parquet(topic)
-    return sent.select(F.from_json(F.col("value").cast("string"), schema).alias("m")).select("m.*")
+    write_messages(to_messages(picked, encode_json(*API_FIELDS), "posts_raw"), topic)
+    return picked.select("position", *API_FIELDS)

@@ -9,7 +9,8 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,16 +88,17 @@ def revenue_top_customers(spark: SparkSession, tables_dir: str, k: int = 3) -> D
     return ranked.select("country", F.col("rank").cast("int"), "name", "rev_sum")
 
 
-def _times_ten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _times_ten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
-        yield pd.DataFrame({"name": b["name"], "revenue": b["revenue"].astype("Int64") * 10})
+        revenue = pc.multiply_checked(b.column("revenue"), pa.scalar(10, pa.int64()))
+        yield pa.RecordBatch.from_arrays([b.column("name"), revenue], ["name", "revenue"])
 
 
 def map_rows_in_batches(entries: DataFrame) -> DataFrame:
     """Whole rows mapped in Arrow batches to a new shape: name and revenue times ten."""
-    return entries.select("name", "revenue").mapInPandas(_times_ten, "name string, revenue bigint")
+    return entries.select("name", "revenue").mapInArrow(_times_ten, "name string, revenue bigint")
 
 
 def revenue_vectorized_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Name with revenue times ten, computed by a vectorized (pandas) row mapper."""
+    """Name with revenue times ten, computed by a vectorized row mapper over Arrow batches."""
     return map_rows_in_batches(_entries(spark, tables_dir))

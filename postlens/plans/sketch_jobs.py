@@ -55,10 +55,13 @@ def approx_follower_quantiles(
 ) -> DataFrame:
     """Estimated quartiles and 99th percentile of follower counts per language."""
     posts = read_table(spark, tables_dir, "tweets").where(F.col("followers_count").isNotNull())
-    q = posts.groupBy("lang").agg(
-        F.percentile_approx("followers_count", [0.25, 0.5, 0.75, 0.99], accuracy).alias("q")
-    )
-    return q.select(
-        "lang",
-        *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])],
-    )
+    shares = [0.25, 0.5, 0.75, 0.99]
+    # A quantile q is the value at position ceil(q n) - 1, which for a small group can be
+    # a whole position below p (n - 1); the value for p + 0.005 is then the nearer one.
+    asked = [q for p in shares for q in (p, p + 0.005)]
+    groups = posts.groupBy("lang").agg(
+        F.percentile_approx("followers_count", asked, accuracy).alias("q"), F.count("*").alias("n"))
+    off = lambda q, p: F.abs(F.ceil(F.lit(q) * F.col("n")) - 1 - F.lit(p) * (F.col("n") - 1))
+    return groups.select("lang", *[
+        F.when(off(p + 0.005, p) < off(p, p), F.col("q")[2 * i + 1]).otherwise(F.col("q")[2 * i])
+        .cast("bigint").alias(f"p{round(100 * p)}") for i, p in enumerate(shares)])

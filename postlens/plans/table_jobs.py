@@ -58,6 +58,17 @@ def insert_by_position(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
+def _insert_and_drop(df: DataFrame, schema_ddl: str, name: str) -> DataFrame:
+    """Insert into a new sink declared for this run and return the stored rows; the
+    table leaves the catalog, its files stay."""
+    spark = df.sparkSession
+    sink, location = f"{name}_{uuid.uuid4().hex[:10]}", fresh_dir(spark, name)
+    declare_sink(spark, sink, schema_ddl, location)
+    insert_by_position(df, sink)
+    spark.sql(f"DROP TABLE `{sink}`")
+    return spark.read.schema(schema_ddl).parquet(location)
+
+
 def _count(spark: SparkSession, tables_dir: str, name: str) -> int:
     return read_table(spark, tables_dir, name).count()
 
@@ -73,9 +84,10 @@ def sequence_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     a sink declared as (id INT, data STRING); returns the sink's rows."""
     n = _count(spark, tables_dir, "ticks")
     source = sequence(spark, n, {"id": 1}, {"id": "int"}).withColumn("data", random_text(F.col("id")))
-    sink = f"sequence_sink_{uuid.uuid4().hex[:10]}"
-    declare_sink(spark, sink, "id INT, data STRING", fresh_dir(spark, sink))
-    return insert_by_position(source.select((F.col("id") + 1).cast("int"), "data"), sink)
+    name = f"numbered_{uuid.uuid4().hex[:10]}"
+    source.createOrReplaceTempView(name)
+    numbered = spark.table(name).select((F.col("id") + 1).cast("int"), "data")
+    return _insert_and_drop(numbered, "id INT, data STRING", "sequence_sink")
 
 
 def sql_view_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,9 +96,7 @@ def sql_view_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     view = f"revenue_view_{uuid.uuid4().hex[:10]}"
     read_table(spark, tables_dir, "revenue_entries").createOrReplaceTempView(view)
     selected = spark.sql(f"SELECT * FROM {view}")
-    sink = f"revenue_sink_{uuid.uuid4().hex[:10]}"
-    declare_sink(spark, sink, "entry_id BIGINT, name STRING, country STRING, revenue BIGINT", fresh_dir(spark, sink))
-    return insert_by_position(selected, sink)
+    return _insert_and_drop(selected, "entry_id BIGINT, name STRING, country STRING, revenue BIGINT", "revenue_sink")
 
 
 def declared_table_read(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,11 +64,10 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def udf_word_frequencies(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """``word_frequencies`` through the Python extension points: the cleaner as a scalar
-    function, words from a table function, punctuation stripped by a scalar function
+    """``word_frequencies`` through the Python extension points: native cleaning, words from a table function, punctuation stripped by a scalar function
     and stop words dropped by a predicate object.  Same result, slower path."""
     stop = stop_word_set(stop_words)
-    cleaned = posts.select(udfs.clean_text_udf(F.col("tweet")).alias("clean"))
+    cleaned = posts.select(clean_text(F.col("tweet")).alias("clean"))
     words = udfs.split_words_lateral(cleaned, "clean").select(udfs.strip_punctuation_udf(F.col("word")).alias("word"))
     words = words.where(F.col("word") != "")
     if stop is None:

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions.posts import POST_FIELDS, parse_created_at, parse_json_text, utc_day
-from postlens.operators.ranking import dense_position
 from postlens.operators.rows import select_where
 from postlens.session import checkpoint_root, fresh_dir, spread_for_row_work
-from postlens.sources.archive import classified, publishable, read_line_files, rejected
+from postlens.sources.archive import classified, read_line_files, rejected
 from postlens.sources.tables import read_table
 from postlens.sources.topic import decode_records, to_messages, valid_posts, write_messages
-from postlens.streaming.runner import start
 
 TOPIC_FILE = "topic_messages.parquet"
 ARCHIVE_KEYS = ["file_name", "line_no"]
@@ -110,22 +107,17 @@ def late_posts_report(spark: SparkSession, tables_dir: str, late_after_s: int =
 def merge_topic_into_posts(posts: DataFrame, records: DataFrame) -> DataFrame:
     """Posts table merged with the topic by id_str: an id on the topic takes all ten
     fields of its latest valid record (greatest ts, partition, offset); other ids keep
-    one of their table rows.  ``source`` tells which side a row came from."""
-    order = F.struct("ts", "partition", "offset")
-    latest = (
-        valid_posts(records)
-        .where(F.col("id_str").isNotNull())
-        .groupBy("id_str")
-        .agg(F.max_by(F.struct(*POST_FIELDS[1:]), order).alias("r"))
-        .select("id_str", "r.*", F.lit("topic").alias("source"))
-    )
-    kept = (
-        posts.groupBy("id_str")
-        .agg(F.any_value(F.struct(*POST_FIELDS[1:])).alias("r"))
-        .select("id_str", "r.*", F.lit("table").alias("source"))
-        .join(latest.select("id_str"), "id_str", "left_anti")
-    )
-    return latest.unionByName(kept)
+    the greatest of their table rows.  ``source`` tells which side a row came from."""
+    rest = F.struct(*POST_FIELDS[1:])
+    arrived = valid_posts(records).where(F.col("id_str").isNotNull()).select(
+        "id_str", rest.alias("r"), F.struct(F.lit(1).alias("side"), "ts", "partition", "offset").alias("place"))
+    stored = posts.select("id_str", rest.alias("r"), F.struct(
+        F.lit(0).alias("side"), F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("bigint").alias("offset")).alias("place"))
+    # Rows of the table tie on their place; their own values then decide.
+    last = F.max(F.struct("place", "r")).alias("last")
+    return arrived.unionByName(stored).groupBy("id_str").agg(last).select(
+        "id_str", "last.r.*", F.when(F.col("last.place.side") == 1, "topic").otherwise("table").alias("source"))
 
 
 def upsert_posts_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +181,7 @@ def publish_archive(lines: DataFrame, topic: str, quarantine: str, topic_name: s
         quarantine
     )
     valid = checked.where(F.col("reason").isNull()).select(*ARCHIVE_KEYS, "value")
-    ordered = valid.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    ordered = valid.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
     write_messages(to_messages(ordered, F.col("value"), topic_name), topic)
     return valid
 
@@ -208,57 +200,3 @@ def publish_archive_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive lines that cannot be published, with the first reason that applies."""
     return rejected(_archive(spark, tables_dir), ARCHIVE_KEYS)
-
-
-def replay_schedule(lines: DataFrame, start_ts, per_second: float = 1.0) -> DataFrame:
-    """Valid archive lines with their place in the replay and their send time, at a
-    fixed rate, files and lines in order."""
-    valid = publishable(lines, ARCHIVE_KEYS)
-    ranked = dense_position(valid, [F.asc("file_name"), F.asc("line_no")], "seq")
-    send_at = F.timestamp_seconds(F.unix_seconds(F.lit(start_ts)) + F.floor(F.col("seq") / F.lit(per_second)))
-    return ranked.select("file_name", "line_no", "value", "seq", send_at.alias("send_at"))
-
-
-def store_replay_schedule(schedule: DataFrame, path: str) -> None:
-    """Write a replay schedule as a Parquet table ordered by ``seq``, so that a range
-    of ``seq`` values reads only the row groups that hold it."""
-    schedule.repartitionByRange("seq").sortWithinPartitions("seq").write.mode("overwrite").parquet(path)
-
-
-def replay_paced(
-    spark: SparkSession,
-    schedule_path: str,
-    topic: str,
-    checkpoint: str,
-    per_second: int = 1,
-    topic_name: str = "posts_raw",
-) -> StreamingQuery:
-    """Publish a stored replay schedule at ``per_second`` posts per second.
-
-    A rate source ticks ``per_second`` times a second; tick number ``i`` sends the post
-    with ``seq = i``.  Each micro-batch reads only its own range of ``seq`` from the
-    stored schedule, and a restart on the same checkpoint continues where it stopped.
-    Folder topics get one sub-folder per micro-batch, rewritten on replay.
-    """
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", str(per_second)).load()
-
-    def send(batch: DataFrame, batch_id: int) -> None:
-        bounds = batch.agg(F.min("value").alias("lo"), F.max("value").alias("hi")).first()
-        if bounds["lo"] is None:
-            return
-        due = spark.read.parquet(schedule_path).where(F.col("seq").between(bounds["lo"], bounds["hi"]))
-        messages = to_messages(due.sortWithinPartitions("seq"), F.col("value"), topic_name)
-        if topic.startswith("kafka://"):
-            write_messages(messages, topic)
-        else:
-            write_messages(messages, f"{topic.rstrip('/')}/batch_id={batch_id}", mode="overwrite")
-
-    return start(ticks, checkpoint, batch_writer=send, available_now=False, processing_time="1 second")
-
-
-def paced_archive_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive replay plan at one post per second: every valid line with its place
-    ``seq`` and send time, starting now.  ``store_replay_schedule`` then
-    ``replay_paced`` publish it to a live topic at that pace."""
-    started = spark.sql("select current_timestamp() as t").first()["t"]
-    return replay_schedule(_archive(spark, tables_dir), started, 1.0)

@@ -54,14 +54,16 @@ def read_topic_stream(
     location: str,
     file_pattern: str | None = None,
     starting_offsets: str = "earliest",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 200,
+    max_records_per_trigger: int = 5_000_000,
 ) -> DataFrame:
     """A topic as a streaming DataFrame.
 
     ``starting_offsets='latest'`` (Kafka only) counts only records that arrive after the
     query starts.  A Kafka topic is read by at least as many tasks as the cluster has
     task slots (large topic partitions are split by offset range, without a shuffle).
-    A folder transport replays every file once, in arrival order.
+    A folder transport replays every file once, in arrival order.  Both limits only cut
+    the work into micro-batches of bounded size; every record is read.
     """
     if location.startswith("kafka://"):
         servers, topic = _kafka_parts(location)
@@ -70,6 +72,7 @@ def read_topic_stream(
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic)
             .option("startingOffsets", starting_offsets)
+            .option("maxOffsetsPerTrigger", str(max_records_per_trigger))
             .option("minPartitions", str(spark.sparkContext.defaultParallelism))
             # Spark gives every query its own consumer group; the prefix names the library.
             .option("groupIdPrefix", "postlens")
@@ -80,11 +83,7 @@ def read_topic_stream(
     reader = spark.readStream.schema(TOPIC_SCHEMA_DDL)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if starting_offsets == "latest":
-        reader = reader.option("latestFirst", "false")
-    return reader.parquet(location)
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(location)
 
 
 def _parsed(records: DataFrame) -> DataFrame:

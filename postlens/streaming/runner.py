@@ -33,7 +33,9 @@ def start(
     name: str | None = None,
 ) -> StreamingQuery:
     """Start ``df`` with a checkpoint; either ``batch_writer`` (foreachBatch) or a sink
-    format and path.  ``available_now`` drains what is there and stops."""
+    format and path.  ``available_now`` drains what is there and stops.  Keyed state is
+    kept in RocksDB."""
+    use_rocksdb_state(df.sparkSession)
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)

@@ -21,7 +21,7 @@ def clean_steps(text):
         try:
             t = re.sub("[\ud800-\udfff]", "\ufffd", codecs.decode(text, "unicode_escape"))
         except (UnicodeError, ValueError):
-            t = text
+            t = text.encode("utf-8").decode("latin-1")
     out = [t]
     t = re.sub("(?:www\\.|https?://)" + NON_SPACE + "+", "URL", t)
     out.append(t)

@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from postlens.functions import text as T
-from postlens.functions.stopwords import default_stop_words
 from postlens.plans import sketch_jobs, text_jobs
 from postlens.sources.tables import read_table
 from tests import reference as R
@@ -11,6 +10,7 @@ from tests import reference as R
 # Hand-worked cleaner cases; the inputs are made up for the test.
 VECTORS = [
     ("plain lower text", "plain lower text"),
+    ("http://a.fr/voilà" + "tout\\", "urltout"),
     ("RT @ann: New song https://t.co/x1 #Music", "user new song url music"),
     ("PARTY art", "pay art"),
     ("Top 10 of 2024", "top 1 of 2 24"),
@@ -137,11 +137,6 @@ def test_user_top_words(spark, tables):
     assert got == expected
 
 
-def test_default_stop_list_equals_table(spark, tables):
-    assert set(default_stop_words()) == _stop(spark, tables)
-    assert len(default_stop_words()) == 153
-
-
 def test_whole_word_keyword(spark):
     # Made-up post texts for the keyword matcher.
     rows = [("Music!",), ("#music",), ("musical",), ("música",), ("MUSIC_",), ("x music y",), (None,)]

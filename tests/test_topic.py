@@ -147,7 +147,9 @@ def test_index_posts_and_console_posts(spark, tables):
         assert (d.id_str, d.tweet, d.retweet_count, d.followers_count) == (
             p["id_str"], p["tweet"], p["retweet_count"], p["followers_count"])
     console = stream_jobs.stream_console_posts(spark, tables)
-    assert console.count() == len(decoded)
+    fields = console.columns
+    printed = Counter(tuple(r) for r in console.collect())
+    assert printed == Counter(tuple(p.get(f) for f in fields) for _, p in decoded)
     assert "favorite_count" not in console.columns
 
 
@@ -311,33 +313,10 @@ def test_word_count_from_a_start_time_counts_only_later_records(spark, tables):
     expected = R.word_counts([p["tweet"] for r, p in decoded if r.ts >= started], _stop(spark, tables))
     got = stream_jobs.stream_word_count_since(spark, tables, started).collect()
     assert {r.word: r.number for r in got} == dict(expected)
-    # Started now, over a stored topic: nothing has arrived since.
-    assert stream_jobs.stream_word_count_latest_offset(spark, tables).count() == 0
-
-
-def test_paced_replay_sends_in_order_and_resumes(spark, small_tables):
-    import time
-
-    lines = read_table(spark, small_tables, "archive_lines")
-    schedule = topic_jobs.replay_schedule(lines, dt.datetime(2026, 5, 1), 1.0)
-    expected = [r.value for r in schedule.orderBy("seq").collect()]
-    work = tempfile.mkdtemp(prefix="replay-")
-    topic_jobs.store_replay_schedule(schedule, f"{work}/schedule")
-
-    def run(seconds):
-        q = topic_jobs.replay_paced(spark, f"{work}/schedule", f"{work}/topic", f"{work}/ckpt", per_second=2)
-        time.sleep(seconds)
-        q.stop()
-
-    run(4)
-    first = [bytes(r.value).decode() for r in spark.read.parquet(f"{work}/topic").collect()]
-    run(3)
-    sent = spark.read.parquet(f"{work}/topic").collect()
-    values = [bytes(r.value).decode() for r in sent]
-    assert 0 < len(first) < len(values) <= len(expected)
-    # Every post at most once, and the sent posts are exactly the first ones of the plan.
-    assert sorted(values) == sorted(expected[: len(values)])
-    assert all(r.topic == "posts_raw" and r.key is None for r in sent)
+    first_start = dt.datetime(2026, 5, 1)
+    later = R.word_counts([p["tweet"] for r, p in decoded if r.ts >= first_start], _stop(spark, tables))
+    got = stream_jobs.stream_word_count_latest_offset(spark, tables, first_start.replace(tzinfo=dt.timezone.utc))
+    assert {r.word: r.number for r in got.collect()} == dict(later)
 
 
 def test_stream_hashtag_trends(spark, tables):

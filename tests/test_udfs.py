@@ -4,23 +4,8 @@ import math
 
 from pyspark.sql import functions as F
 
-from postlens.functions import text as T
 from postlens.functions import udfs as U
 from postlens.plans import measurement_jobs, text_jobs
-from tests.test_text import VECTORS
-
-
-def test_scalar_cleaner_matches_native_on_vectors(spark):
-    df = spark.createDataFrame([(i, v[0]) for i, v in enumerate(VECTORS)], "i int, t string")
-    got = df.select("i", U.clean_text_udf(F.col("t")).alias("u"), T.clean_text(F.col("t")).alias("n")).collect()
-    for r in got:
-        assert r.u == r.n == VECTORS[r.i][1], VECTORS[r.i]
-
-
-def test_scalar_cleaner_matches_native_on_posts(spark, tables):
-    posts = text_jobs._posts(spark, tables)
-    diff = posts.where(~U.clean_text_udf(F.col("tweet")).eqNullSafe(T.clean_text(F.col("tweet"))))
-    assert diff.count() == 0
 
 
 def test_split_words_and_word_filter(spark):
