@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -27,6 +27,20 @@ def texts_as_bytes(texts: pa.Array) -> list[bytes | None]:
     return texts.cast(pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary()).to_pylist()
 
 
+def in_parts(texts: list[str | None], most_chars: int = 1_000_000) -> Iterator[list[str]]:
+    """A batch of texts in parts of bounded size, each with at least one whole text; NULL
+    becomes empty."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text or "")
+        size += len(part[-1])
+        if size >= most_chars:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 class WordValues(dict):
     """Word -> value, computed once per distinct word.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,3 +24,11 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: Column, per_l
     )
     rows = documents.join(F.broadcast(chosen), "doc_id").where("text is not null").select("doc_id", "label", "text")
     return [(row.label, row.text) for row in sorted(rows.collect(), key=lambda r: (r.doc_id, r.text))]
+
+
+def numbered_words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of all texts, the texts as word numbers in a row, and the number
+    of words of each text."""
+    numbers: dict[str, int] = {}
+    rows = [np.fromiter((numbers.setdefault(w, len(numbers)) for w in text.split()), np.int32) for text in texts]
+    return list(numbers), np.concatenate(rows) if rows else np.empty(0, np.int32), np.array([len(r) for r in rows], int)

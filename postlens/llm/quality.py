@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.common import WordValues
-from postlens.llm.labelled import labelled_texts
+from postlens.llm.labelled import labelled_texts, numbered_words
 
-SAMPLE_PER_GRADE = 1500  # rated documents of each grade that the model learns from
+SAMPLE_PER_GRADE = 1000  # rated documents of each grade that the model learns from
 BUCKETS = 1 << 21  # hashed features
 LEAST_TEXTS = 5  # texts of the sample that must hold a feature
 REPEAT = crc32(b"repeat") % BUCKETS  # feature of a word equal to the one before it
@@ -51,15 +51,15 @@ class QualityModel:
         self.weights: dict[int, float] = {}
         self.thresholds = np.arange(grades - 1, dtype=float) - (grades - 2) / 2
         if len({grade for grade, _ in sample}) > 1:
-            self._fit(np.array([grade for grade, _ in sample]), [text.split() for _, text in sample], steps)
+            self._fit(np.array([grade for grade, _ in sample]), [text for _, text in sample], steps)
 
-    def _fit(self, grades: np.ndarray, texts: list[list[str]], steps: int) -> None:
-        known = WordValues(features)
-        lengths = np.array([len(t) for t in texts])
-        hashed = np.array([known[w] for t in texts for w in t], np.int64).reshape(-1, 2)
-        again = np.repeat(np.arange(len(texts)), [repeats(t) for t in texts]) * BUCKETS + REPEAT
+    def _fit(self, grades: np.ndarray, texts: list[str], steps: int) -> None:
+        vocabulary, numbers, lengths = numbered_words(texts)
+        hashed = np.array([features(w) for w in vocabulary], np.int64).reshape(-1, 2)
+        of_text = np.repeat(np.arange(len(texts)), lengths)
+        again = of_text[1:][(numbers[1:] == numbers[:-1]) & (of_text[1:] == of_text[:-1])]
         pairs, counts = np.unique(
-            np.r_[np.repeat(np.arange(len(texts)), 2 * lengths) * BUCKETS + hashed.ravel(), again], return_counts=True)
+            np.r_[(of_text[:, None] * BUCKETS + hashed[numbers]).ravel(), again * BUCKETS + REPEAT], return_counts=True)
         text, feature = pairs // BUCKETS, pairs % BUCKETS
         kept = np.bincount(feature, minlength=BUCKETS)[feature] >= LEAST_TEXTS
         used, feature = np.unique(feature[kept], return_inverse=True)
@@ -87,10 +87,10 @@ class QualityModel:
         return WordValues(lambda word: sum(self.weights.get(f, 0.0) for f in features(word)))
 
     def judge(self, texts: list[str | None], least_grade: int, values: WordValues) -> list[dict]:
-        words = [text.split() if text else [] for text in texts]
         repeat = self.weights.get(REPEAT, 0.0)
         score = np.array([
-            (sum(map(values.__getitem__, w)) + repeat * repeats(w)) / max(1, len(w)) ** 0.5 for w in words])
+            (sum(map(values.__getitem__, w)) + repeat * repeats(w)) / max(1, len(w)) ** 0.5
+            for w in (text.split() if text else [] for text in texts)])
         reach = _reach(score, self.thresholds)
         return [{"expected_grade": float(r.sum()), "tail_probability": float(r[least_grade - 1])} for r in reach]
 

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.common import WordValues
-from postlens.llm.labelled import held_out, labelled_texts
+from postlens.llm.common import WordValues, in_parts
+from postlens.llm.labelled import held_out, labelled_texts, numbered_words
 
-SAMPLE_PER_LABEL = 1500  # labelled documents of each kind that the model learns from
+SAMPLE_PER_LABEL = 1000  # labelled documents of each kind that the model learns from
 BUCKETS = 1 << 21  # hashed features; three of their numbers fit 63 bits
 CHAIN = 64  # words in one chain
 EVIDENCE = 30.0  # likelihood-ratio statistic from which a word's share in toxic texts is no accident
@@ -72,17 +72,19 @@ def marginals(emission: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray,
 def toxic_features(words: np.ndarray, lengths: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which features mark toxic words: seen in many different surroundings in toxic
     documents and hardly in clean ones.  Copies of a text repeat their surroundings, so
-    they count once.  ``words`` has the features of each word, ``toxic`` a flag per text."""
+    they count once.  ``words`` has the numbers of each word's features, ``toxic`` a flag
+    per text."""
+    size = int(words.max(initial=0)) + 1
     inner = np.ones(len(words), bool)  # words with both neighbours in their text
     ends = np.cumsum(lengths)[lengths > 0]
     inner[ends - 1] = inner[(ends - lengths[lengths > 0])] = False
     at, of_toxic = np.flatnonzero(inner), np.repeat(toxic, lengths)
-    seen = np.zeros((2, BUCKETS))
+    seen = np.zeros((2, size))
     for label in (0, 1):
         mine = at[of_toxic[at] == label]
-        around = words[mine - 1, 0] * BUCKETS + words[mine + 1, 0]
+        around = words[mine - 1, 0] * size + words[mine + 1, 0]
         for n in range(words.shape[1]):
-            seen[label] += np.bincount(np.unique(words[mine, n] * BUCKETS**2 + around) // BUCKETS**2, minlength=BUCKETS)
+            seen[label] += np.bincount(np.unique(words[mine, n] * size**2 + around) // size**2, minlength=size)
     sizes = np.array([[(~of_toxic).sum() + 1], [of_toxic.sum() + 1]])
     rate, even = (seen + 0.5) / sizes, (seen.sum(axis=0) + 1) / sizes.sum()
     evidence = 2 * ((seen + 0.5) * np.log(rate / even)).sum(axis=0)  # likelihood-ratio statistic
@@ -102,10 +104,12 @@ class ToxicityModel:
             self._fit(labels, [text for _, text in sample], steps)
 
     def _fit(self, labels: np.ndarray, raw: list[str], steps: int) -> None:
-        known = WordValues(features)
-        texts = [[known[w] for w in text.split()] for text in raw]
-        lengths = np.array([len(t) for t in texts])
-        words = np.array([w for t in texts for w in t], np.int64).reshape(-1, 3)
+        vocabulary, numbers, lengths = numbered_words(raw)
+        hashed = np.array([features(w) for w in vocabulary], np.int64).reshape(-1, 3)
+        # Numbered anew, so that the arrays below have a place for each known feature only.
+        known, hashed = np.unique(hashed, return_inverse=True)
+        hashed = hashed.reshape(-1, 3)
+        words = hashed[numbers]
         toxic = toxic_features(words, lengths, labels == 1)
         tags = toxic[words].any(axis=1) & np.repeat(labels == 1, lengths)
         tagged, places = chains(tags, lengths, 0)
@@ -137,10 +141,10 @@ class ToxicityModel:
                     self.transition += change
                 else:
                     self.bias += change
-        self.weights = dict(zip(used.tolist(), weights.tolist()))
-        values = self.word_values()
-        emission = np.fromiter((values[w] for text in raw for w in text.split()), float, int(lengths.sum()))
-        x = self._summary(emission, lengths)[0]
+        self.weights = dict(zip(known[used].tolist(), weights.tolist()))
+        place = np.searchsorted(used, hashed).clip(max=len(used) - 1)
+        values = self.bias + np.where(used[place] == hashed, weights[place], 0).sum(axis=1)
+        x = self._summary(values[numbers], lengths)[0]
         self.score_weights = np.zeros(3)
         for _ in range(500):  # a logistic regression; its curvature is at most a quarter of x'x
             step = np.linalg.solve(x.T @ x / 4 + np.eye(3), x.T @ (labels - _logistic(x @ self.score_weights))
@@ -196,7 +200,7 @@ def toxicity(model: ToxicityModel, text: str = "text") -> Column:
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         values = model.word_values()
         for texts in batches:
-            yield pa.array(model.judge([t or "" for t in texts.to_pylist()], values), RESULT)
+            yield pa.array([j for part in in_parts(texts.to_pylist()) for j in model.judge(part, values)], RESULT)
 
     return of_batches(text)
 
