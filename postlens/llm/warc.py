@@ -151,5 +151,7 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
 
     schema = ("page_id bigint, url string, record_type string, payload_digest string, payload_bytes bigint, "
               "payload binary, refers_to bigint")
-    places = index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    # A number of its own: index rows are small, the records behind them are not.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
     return places.sortWithinPartitions("file", "offset").mapInArrow(read, schema)
