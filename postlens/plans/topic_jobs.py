@@ -92,7 +92,7 @@ def partition_audit(records: DataFrame) -> DataFrame:
 def late_posts_report(spark: SparkSession, tables_dir: str, late_after_s: int = 3600) -> DataFrame:
     """Per UTC day of arrival: valid records, those with a known creation time, those
     more than an hour late and the largest lateness in seconds."""
-    posts = valid_posts(_records(spark, tables_dir))
+    posts = valid_posts(_records(spark, tables_dir), ["created_at"])
     created = parse_created_at(F.col("created_at"))
     lateness = F.floor((F.unix_micros("ts") - F.unix_micros(created)) / F.lit(1_000_000))
     timed = posts.select(utc_day(F.col("ts")).alias("day"), lateness.alias("lateness"))

@@ -54,8 +54,17 @@ def read_current_documents(spark: SparkSession, location: str) -> DataFrame:
     return docs.groupBy("doc_id").agg(F.max_by("source", "batch_id").alias("source"))
 
 
+def _expand_source(docs: DataFrame, schema_ddl: str) -> DataFrame:
+    parsed = F.from_json("source", schema_ddl, {"timestampFormat": JSON_TIMESTAMP_FORMAT})
+    return docs.select("doc_id", parsed.alias("d")).select("doc_id", "d.*")
+
+
 def read_current_fields(spark: SparkSession, location: str, schema_ddl: str) -> DataFrame:
     """Latest version of every document, with its JSON source expanded to columns."""
-    current = read_current_documents(spark, location)
-    parsed = F.from_json("source", schema_ddl, {"timestampFormat": JSON_TIMESTAMP_FORMAT})
-    return current.select("doc_id", parsed.alias("d")).select("doc_id", "d.*")
+    return _expand_source(read_current_documents(spark, location), schema_ddl)
+
+
+def read_written_once(spark: SparkSession, location: str, schema_ddl: str) -> DataFrame:
+    """Like ``read_current_fields``, without a shuffle, for indexes whose writer never
+    gives two batches the same document id."""
+    return _expand_source(read_documents(spark, location), schema_ddl)

@@ -8,6 +8,8 @@ every job downstream is transport-independent.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,11 +105,13 @@ def decode_records(records: DataFrame) -> DataFrame:
     return _parsed(records).select(*records.columns, valid.alias("valid"), *fields)
 
 
-def valid_posts(records: DataFrame) -> DataFrame:
-    """Decoded records that hold a valid post, with ``partition``, ``offset``, ``ts``."""
+def valid_posts(records: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataFrame:
+    """Decoded records that hold a valid post, with ``partition``, ``offset``, ``ts`` and
+    the named post fields; only these are extracted from the JSON value."""
     keep = [c for c in records.columns if c not in ("key", "value")]
     v = F.col("_v")
-    return select_where(_parsed(records), post_is_valid(v), [*keep, *post_fields(v)])
+    wanted = [c for c, f in zip(post_fields(v), POST_FIELDS) if f in fields]
+    return select_where(_parsed(records), post_is_valid(v), [*keep, *wanted])
 
 
 def bad_records(records: DataFrame) -> DataFrame:

@@ -403,15 +403,16 @@ def test_landing_quarantines_bad_records_and_survives_restart(spark, tables):
     os.makedirs(hidden)
     for f in files[2:]:
         os.rename(f"{topic}/{f}", f"{hidden}/{f}")
-    for q in topic_streams.land_posts_stream(spark, topic, f"{work}/posts", f"{work}/bad", f"{work}/ckpt"):
-        run_to_end(q)
+    run_to_end(topic_streams.land_posts_stream(spark, topic, f"{work}/posts", f"{work}/ckpt"))
     for f in files[2:]:
         os.rename(f"{hidden}/{f}", f"{topic}/{f}")
-    for q in topic_streams.land_posts_stream(spark, topic, f"{work}/posts", f"{work}/bad", f"{work}/ckpt"):
-        run_to_end(q)
-    landed = [(r.partition, r.offset) for r in spark.read.parquet(f"{work}/posts").collect()]
-    bad = [(r.partition, r.offset) for r in spark.read.parquet(f"{work}/bad").collect()]
+    run_to_end(topic_streams.land_posts_stream(spark, topic, f"{work}/posts", f"{work}/ckpt"))
+    rows = spark.read.parquet(f"{work}/posts").collect()
+    landed = [(r.partition, r.offset) for r in rows if r.valid == "true"]
+    bad = [(r.partition, r.offset) for r in rows if r.valid == "false"]
     records = _records(spark, tables)
+    raw = {(r.partition, r.offset): r.value for r in records}
+    assert all(r.value == (raw[r.partition, r.offset] if r.valid == "false" else None) for r in rows)
     valid = {(r.partition, r.offset) for r, _ in _decoded(spark, tables)}
     assert sorted(landed) == sorted(valid)
     assert sorted(bad) == sorted((r.partition, r.offset) for r in records if (r.partition, r.offset) not in valid)
