@@ -97,7 +97,8 @@ def read_line_files(spark: SparkSession, root: str, pattern: str = "*") -> DataF
         .option("pathGlobFilter", pattern)
         .text(root)
         .select(
-            F.col("_metadata.file_path").alias("_path"),
+            # A URI: decoded, with a plain "+" kept, it is the path as it was written.
+            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.col("value").alias("line"),
             F.monotonically_increasing_id().alias("_id"),
