@@ -416,3 +416,18 @@ def test_landing_quarantines_bad_records_and_survives_restart(spark, tables):
     valid = {(r.partition, r.offset) for r, _ in _decoded(spark, tables)}
     assert sorted(landed) == sorted(valid)
     assert sorted(bad) == sorted((r.partition, r.offset) for r in records if (r.partition, r.offset) not in valid)
+
+
+def test_archive_file_names_keep_special_characters(spark):
+    from postlens.sources.archive import read_line_files
+
+    # File names made up for this test.
+    names = ["a b.json", "c+d%20e.json", "ñ/é.json"]
+    root = tempfile.mkdtemp(prefix="archive-names-")
+    for name in names:
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        with open(f"{root}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write("first\r\nsecond\rthird\n")
+    got = read_line_files(spark, root).collect()
+    assert sorted(map(tuple, got)) == sorted(
+        (name, n, line) for name in names for n, line in enumerate(["first", "second", "third"], 1))
