@@ -6,7 +6,7 @@ All texts, pages and vectors here are made up for the tests.
 import os
 import random
 import re
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -169,6 +169,30 @@ def test_shared_passages_leave_the_later_document(spark, odd_texts):
         texts[0], own[2] + own[3], own[4] + other, own[5], None, "", own[0] + own[6]]
 
 
+def without_windows_of_earlier(texts, least=30):
+    """Every text's words but those in a window of ``least`` words that an earlier text holds."""
+    seen, kept = set(), []
+    for split in map(str.split, texts):
+        windows = [tuple(split[i : i + least]) for i in range(len(split) - least + 1)]
+        gone = {i + j for i, w in enumerate(windows) if w in seen for j in range(least)}
+        kept.append([w for i, w in enumerate(split) if i not in gone])
+        seen.update(windows)
+    return kept
+
+
+def test_passages_are_found_wherever_sentences_break(spark):
+    rng = random.Random(8)
+    passage = f"{words(rng, 16)}. {words(rng, 22)}. {words(rng, 15)}"
+    texts = [f"{words(rng, 9)} {passage} {words(rng, 9)}.", f"Own {passage} end."]
+    pool = [words(rng, 90).split() for _ in range(4)]
+    for _ in range(150):  # cuts of all lengths, so that many texts share parts of parts
+        parts = [rng.choice(pool)[(a := rng.randrange(60)) : a + rng.randint(10, 60)] for _ in range(3)]
+        texts.append(" ".join(chain.from_iterable([*p, *words(rng, rng.randint(0, 3)).split()] for p in parts)))
+    rows = sorted(line_dedup.remove_shared_passages(documents(spark, texts)).collect(), key=lambda r: r.doc_id)
+    assert rows[1].text == "Own end."
+    assert [r.text.split() for r in rows] == without_windows_of_earlier(texts)
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark):
     rng = random.Random(7)
     common = words(rng, 300).split()
