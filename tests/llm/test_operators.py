@@ -193,6 +193,18 @@ def test_passages_are_found_wherever_sentences_break(spark):
     assert [r.text.split() for r in rows] == without_windows_of_earlier(texts)
 
 
+def test_passages_held_twice_or_moved_leave_the_later_document(spark):
+    rng = random.Random(9)
+    passage, heading, notice = (f"{words(rng, n)}.\n" for n in (40, 12, 14))
+    own = [f"{words(rng, 12)}.\n" for _ in range(6)]
+    twice, moved = f"{words(rng, 20)}.\n{words(rng, 20)}.\n", heading + notice + passage + own[0]
+    texts = [twice + own[1] + twice, own[2] + twice + own[3], twice + own[4] + twice,
+             moved, passage + heading + own[5] + notice]
+    rows = line_dedup.remove_shared_passages(documents(spark, texts)).collect()
+    assert [(r.text, r.removed_lines) for r in sorted(rows, key=lambda r: r.doc_id)] == [
+        (texts[0], 0), (own[2] + own[3], 2), (own[4], 4), (moved, 0), (heading + own[5] + notice, 1)]
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark):
     rng = random.Random(7)
     common = words(rng, 300).split()
