@@ -169,3 +169,17 @@ def test_late_records_join_sessions_and_a_gap_of_one_hour_holds_them(spark):
             F.encode("value", "UTF-8").alias("value")).write.mode("append").parquet(topic)
         run_to_end(topic_streams.posting_sessions_stream(spark, topic, f"{work}/sessions", f"{work}/checkpoint"))
     assert _stored(topic_streams.read_latest_sessions(spark, f"{work}/sessions")) == _sessions(sum(runs, []))
+
+
+def test_a_session_without_a_pause_keeps_small_state_rows(spark):
+    # Records made up for this test: one account posts every minute and repeats some ids.
+    rows = [("flood", n * 60_000_000, str(n % 2500)) for n in range(3000)]
+    topic, work = (tempfile.mkdtemp(prefix=p) for p in ("sessions-topic-", "sessions-"))
+    values = [("t", 0, i, at, json.dumps({"username": u, "id_str": p})) for i, (u, at, p) in enumerate(rows)]
+    spark.createDataFrame(values, "topic string, partition int, offset bigint, at bigint, value string").select(
+        "topic", "partition", "offset", F.timestamp_micros("at").alias("ts"), F.lit(None).cast("binary").alias("key"),
+        F.encode("value", "UTF-8").alias("value")).write.mode("append").parquet(topic)
+    run_to_end(topic_streams.posting_sessions_stream(spark, topic, f"{work}/sessions", f"{work}/checkpoint"))
+    assert _stored(topic_streams.read_latest_sessions(spark, f"{work}/sessions")) == _sessions(rows)
+    state = spark.read.format("statestore").load(f"{work}/checkpoint")
+    assert state.select(F.max(F.length(F.to_json("value")))).first()[0] < 1000
