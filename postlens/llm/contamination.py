@@ -46,6 +46,8 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
         row = np.maximum(row, 0)
         table[i] = np.maximum.accumulate(row - slope) + slope  # gaps along the row
     i, last = np.unravel_index(table.argmax(), table.shape)
+    best = np.flatnonzero(table[i] == table[i, last])
+    last = best[len(best) // 2]  # the middle of equal copies, so that both sides halve
     score, j = int(table[i, last]), last
     while table[i, j] > 0:
         here = MATCH if passage[j - 1] == item[i - 1] > 0 else MISMATCH
@@ -114,13 +116,24 @@ class CopyFinder:
             groups = np.split(begins, np.flatnonzero(np.diff(begins) > length) + 1)
             for group in groups:
                 begin = max(0, int(group[0]) - length // 2)
-                window = numbers[begin : int(group[-1]) + length + length // 2]
-                score, first, last = align(self.items[item], window)
-                if score >= LEAST_SCORE * MATCH * length:
-                    found.append({"item_id": self.ids[item], "score": score / (MATCH * length),
-                                  "first_word": begin + first, "last_word": begin + last})
+                found += self._copies_within(item, numbers, begin, int(group[-1]) + length + length // 2)
         return found
 
+    def _copies_within(self, item: int, numbers: np.ndarray, begin: int, end: int) -> list[dict]:
+        """All copies of an item between two words: the best one, then those beside it."""
+        length, found, parts = len(self.items[item]), [], [(begin, min(end, len(numbers)))]
+        least = LEAST_SCORE * MATCH * length
+        while parts:
+            begin, end = parts.pop()
+            if (end - begin) * MATCH < least:
+                continue
+            score, first, last = align(self.items[item], numbers[begin:end])
+            if score >= least:
+                found.append({"item_id": self.ids[item], "score": score / (MATCH * length),
+                              "first_word": begin + first, "last_word": begin + last})
+                parts += [(begin, begin + first), (begin + last + 1, end)]
+        return sorted(found, key=lambda copy: copy["first_word"])
+
 
 def _finder(documents: DataFrame, items: list) -> CopyFinder:
     """A finder whose seeds are rare by the word counts of all documents."""

@@ -158,6 +158,15 @@ def test_copies_of_benchmark_items(spark, odd_texts):
     assert contamination.find_copies(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_every_copy_in_a_row_is_found(spark):
+    rng = random.Random(10)
+    item = words(rng, 40)
+    benchmark = spark.createDataFrame([(0, item)], "item_id bigint, text string")
+    texts = [f"{words(rng, 50)} {item} {item} {item} {words(rng, 50)}"]
+    found = contamination.find_copies(documents(spark, texts), benchmark).collect()
+    assert [(r.score, r.first_word, r.last_word) for r in found] == [(1.0, 50, 89), (1.0, 90, 129), (1.0, 130, 169)]
+
+
 def test_shared_passages_leave_the_later_document(spark, odd_texts):
     rng = random.Random(6)
     passage, other = f"{words(rng, 30)}.\n{words(rng, 30)}.\n", f"{words(rng, 40)}.\n"
