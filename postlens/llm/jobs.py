@@ -12,7 +12,9 @@ from postlens.llm import (
     line_dedup,
     mixing,
     quality,
+    repeated_bytes,
     simhash,
+    text_search,
     token_files,
     toxicity,
     url_filter,
@@ -98,3 +100,18 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove from every document the passages that an earlier one holds."""
     return line_dedup.remove_shared_passages(read_table(spark, tables_dir, "documents"))
+
+
+def document_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every 100-byte string that stands earlier in the corpus; what is left of each
+    document is given by its checksum."""
+    cut = repeated_bytes.remove_repeated_bytes(read_table(spark, tables_dir, "documents"), least_bytes=100)
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty best documents for every benchmark item."""
+    return text_search.best_documents(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=20)
