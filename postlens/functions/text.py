@@ -16,25 +16,16 @@ chains them in their required order:
    one space, so ``0`` separates words.
 8. ``trim_ends``: spaces at the ends go.
 
-Everything but the escape decoding runs inside the JVM (whole-stage code generation).
-Escape decoding has no Spark built-in; it goes through a vectorized pandas UDF that only
-receives the rows holding a backslash, all other rows cross to Python as NULL.
+All steps are built-in expressions.  Escape decoding takes a text apart at its backslashes
+and maps each escape, which only rows with a backslash pay for.
 """
 
 from __future__ import annotations
 
-import codecs
-import re
 import string
-import sys
-import warnings
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 # A character that does not end a URL or mention: anything but ASCII white space
 # (space, tab, newline, vertical tab, form feed, carriage return), the separators
@@ -48,44 +39,49 @@ NON_ASCII_PATTERN = r"[^\x00-\x7f]"
 SEPARATOR_PATTERN = "[^a-z1-9]+"
 RETWEET_MARKER = "RT"
 
-_SURROGATES = re.compile("[\ud800-\udfff]")
-
-# Ship this module's UDF code by value, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A text in parts: plain stretches, whole escapes (octal, \\xhh, \\uXXXX, \\UXXXXXXXX), other
+# backslash pairs, and a backslash at the very end.
+ESCAPE_PARTS_PATTERN = (
+    r"(?s)[^\\]+|\\(?:[0-7]{1,3}|x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|.)|\\"
+)
+ESCAPED_CHARACTERS = {"\\n": "\n", "\\t": "\t", "\\\\": "\\", "\\'": "'", '\\"': '"'}
 
 
-def _decode_escapes(text: str) -> str:
-    """Decode backslash escapes as a Python string literal would; non-ASCII characters
-    become their UTF-8 bytes read as Latin-1.
+def latin1_reinterpret(c: Column) -> Column:
+    """Each non-ASCII character becomes its UTF-8 bytes, each read as a Latin-1 character."""
+    return F.decode(F.encode(c, "UTF-8"), "ISO-8859-1")
 
-    Lone surrogates become U+FFFD; in text with an incomplete or unknown escape (such as a
-    trailing backslash) the escapes stay as they are.
-    """
-    with warnings.catch_warnings():
-        warnings.simplefilter("ignore")
-        try:
-            decoded = codecs.decode(text, "unicode_escape")
-        except (UnicodeError, ValueError):
-            return text.encode("utf-8", "replace").decode("latin-1")
-    return _SURROGATES.sub("\ufffd", decoded)
 
+def _decoded_part(part: Column) -> Column:
+    """One part of a text with its escape decoded; plain stretches and other backslash pairs
+    stay as they are."""
+    octal = F.lpad(F.conv(F.substring(part, 2, 3), 8, 16), 8, "0")
+    code = F.when(part.rlike(r"^\\[0-7]"), octal).when(
+        part.rlike(r"^\\[xuU]."), F.lpad(F.upper(F.substring(part, 3, 8)), 8, "0"))
+    character = F.decode(F.unhex(F.when(code.rlike("^0000D[89A-F]"), "0000FFFD").otherwise(code)), "UTF-32")
+    decoded = F.when(~part.startswith("\\"), part)
+    for escape, plain in ESCAPED_CHARACTERS.items():
+        decoded = decoded.when(part == escape, F.lit(plain))
+    return decoded.otherwise(F.coalesce(character, part))
 
-@pandas_udf(StringType())
-def _decode_escapes_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None or t is pd.NA else _decode_escapes(t))
 
+def decode_escapes(c: Column) -> Column:
+    """Decode ``\\n``, ``\\t``, ``\\\\``, quotes, octal, ``\\xhh``, ``\\uXXXX`` and ``\\UXXXXXXXX``.
 
-def latin1_reinterpret(c: Column) -> Column:
-    """Each non-ASCII character becomes its UTF-8 bytes, each read as a Latin-1 character."""
-    return F.decode(F.encode(c, "UTF-8"), "ISO-8859-1")
+    Other backslash pairs are kept and surrogates become U+FFFD.  A text with an incomplete
+    escape (such as a backslash at its end) or a number beyond Unicode stays undecoded.
+    """
+    incomplete = lambda part: part.isin("\\", "\\x", "\\u", "\\U") | part.rlike(r"^\\U(?!000[0-9a-fA-F]|0010).")
+    parts = F.regexp_extract_all(c, F.lit(ESCAPE_PARTS_PATTERN), 0)
+    # Bound as a lambda variable, the parts are extracted once.
+    whole = lambda p: F.when(F.exists(p, incomplete), c).otherwise(F.array_join(F.transform(p, _decoded_part), ""))
+    return F.transform(F.array(parts), whole)[0]
 
 
 def unescape(c: Column) -> Column:
     """Step 1: Latin-1 reinterpretation plus backslash-escape decoding."""
-    has_escape = F.instr(c, "\\") > 0
-    return F.when(has_escape, _decode_escapes_udf(F.when(has_escape, c))).otherwise(
-        latin1_reinterpret(c)
-    )
+    plain = latin1_reinterpret(c)
+    return F.when(F.instr(c, "\\") > 0, decode_escapes(plain)).otherwise(plain)
 
 
 def mask_urls(c: Column) -> Column:

@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
-import codecs
 import json
 import re
 import string
-import warnings
 from collections import Counter
 
 NON_SPACE = "[^ \t\n\x0b\f\r\x1c-\x1f\x85\xa0]"
 STEPS = ("s1_unescaped", "s2_urls", "s3_ascii", "s4_mentions", "s5_no_rt", "s6_lower", "s7_alnum", "s8_clean")
 
 
+def unescaped(text):
+    def decode(match):
+        escape = match[0][1:]
+        if escape in ("", "x", "u", "U"):
+            raise ValueError("incomplete escape")
+        if escape[0] in "01234567":
+            number = int(escape, 8)
+        elif len(escape) > 1:
+            number = int(escape[1:], 16)
+        else:
+            return {"n": "\n", "t": "\t", "\\": "\\", "'": "'", '"': '"'}.get(escape, match[0])
+        return "\ufffd" if 0xD800 <= number < 0xE000 else chr(number)
+
+    escapes = r"(?s)\\(?:[0-7]{1,3}|x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|.|$)"
+    try:
+        return re.sub(escapes, decode, text)
+    except (ValueError, OverflowError):
+        return text
+
+
 def clean_steps(text):
     if text is None:
         return [None] * 8
-    with warnings.catch_warnings():
-        warnings.simplefilter("ignore")
-        try:
-            t = re.sub("[\ud800-\udfff]", "\ufffd", codecs.decode(text, "unicode_escape"))
-        except (UnicodeError, ValueError):
-            t = text.encode("utf-8").decode("latin-1")
+    t = unescaped(text.encode("utf-8").decode("latin-1"))
     out = [t]
     t = re.sub("(?:www\\.|https?://)" + NON_SPACE + "+", "URL", t)
     out.append(t)

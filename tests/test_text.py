@@ -38,6 +38,32 @@ def test_cleaner_vectors(spark):
         assert got[i] == expected, VECTORS[i]
 
 
+def test_only_listed_escapes_are_decoded(spark):
+    # Texts made up for this test, with the result written out by hand.
+    cases = {
+        r"a\nb\tc\\d\'e\"f": "a\nb\tc\\d'e\"f",
+        r"\101\60x\7\1234\777": "A0x\x07S4\u01ff",
+        r"\x41\u00e9\U0001F600\u20AC": "A\u00e9\U0001f600\u20ac",
+        r"foo\alpha \b\f\r\v\N{DASH}\q\8": r"foo\alpha \b\f\r\v\N{DASH}\q\8",
+        r"\\n \\\n": "\\n \\\n",
+        r"\ud83d\ude00": "\ufffd\ufffd",
+        "end\\": "end\\",
+        r"\n\x4": r"\n\x4",
+        r"\t\u12": r"\t\u12",
+        r"\t\U00110000": r"\t\U00110000",
+        r"\\U00110000": r"\U00110000",
+        "é\\n": "\u00c3\u00a9\n",
+        "line\\\nbreak": "line\\\nbreak",
+        "plain é": "plain \u00c3\u00a9",
+        None: None,
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert {r.t: r.u for r in df.select("t", T.unescape(F.col("t")).alias("u")).collect()} == cases
+    plan = df.select(T.clean_text(F.col("t")))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
+    assert df.where(F.col("t").startswith("foo")).select(T.clean_text(F.col("t"))).first()[0].startswith("foo alpha")
+
+
 def test_escaped_surrogates_become_replacement_characters(spark):
     df = spark.createDataFrame([("x\\ud83dy",)], "t string")
     assert df.select(T.unescape(F.col("t"))).first()[0] == "x�y"
