@@ -35,7 +35,8 @@ def sorted_prefix_sums(
     df: DataFrame, order_cols: Sequence[Column], weight: Column | None = None, name: str = "_before"
 ) -> DataFrame:
     """Add ``name``: the total ``weight`` (1 per row by default) of all rows that come
-    before each row in the total order ``order_cols``.
+    before each row in the total order ``order_cols`` (in the order they are read, when
+    there are none).
 
     ``order_cols`` must order rows uniquely.  The sort is range partitioned and numbered
     per partition; the sorted rows are checkpointed once so that the partition totals
@@ -44,9 +45,9 @@ def sorted_prefix_sums(
     """
     checkpoint_root(df.sparkSession)
     w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
+    weighted = df.withColumn("_w", w)
     numbered = (
-        df.withColumn("_w", w)
-        .sort(*order_cols)
+        (weighted.sort(*order_cols) if order_cols else weighted)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )

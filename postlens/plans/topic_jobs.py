@@ -168,21 +168,28 @@ def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "archive_lines")
 
 
-def publish_archive(lines: DataFrame, topic: str, quarantine: str, topic_name: str = "posts_raw") -> DataFrame:
+def publish_archive(
+    lines: DataFrame, topic: str, quarantine: str, topic_name: str = "posts_raw", publication: str | None = None
+) -> DataFrame:
     """Validate archive lines, quarantine rejects and publish valid posts as keyless
     JSON messages, each file's lines in line order.  Returns the published lines.
 
-    Lines are classified once into a checkpoint (``spark.checkpoint.dir``); the
-    quarantine, the messages and the returned rows all read that.
+    Every message names its file and line in its headers.  Lines are classified once into a
+    checkpoint (``spark.checkpoint.dir``); the quarantine, the messages and the returned rows
+    all read that.  Repeating a named ``publication`` changes nothing.
     """
     checkpoint_root(lines.sparkSession)
     checked = classified(lines, ARCHIVE_KEYS).checkpoint(eager=True)
-    checked.where(F.col("reason").isNotNull()).select(*ARCHIVE_KEYS, "reason").write.mode("append").parquet(
-        quarantine
-    )
+    rejects = checked.where(F.col("reason").isNotNull()).select(*ARCHIVE_KEYS, "reason")
+    if publication:
+        rejects.write.mode("overwrite").parquet(f"{quarantine}/publication={publication}")
+    else:
+        rejects.write.mode("append").parquet(quarantine)
     valid = checked.where(F.col("reason").isNull()).select(*ARCHIVE_KEYS, "value")
-    ordered = valid.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-    write_messages(to_messages(ordered, F.col("value"), topic_name), topic)
+    messages = to_messages(valid, F.col("value"), topic_name, headers=ARCHIVE_KEYS)
+    if topic.startswith("kafka://"):  # a folder's offsets follow the lines in any case
+        messages = messages.repartitionByRange(*ARCHIVE_KEYS).sortWithinPartitions(*ARCHIVE_KEYS)
+    write_messages(messages, topic, order=ARCHIVE_KEYS, publication=publication)
     return valid
 
 

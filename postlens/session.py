@@ -35,6 +35,24 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder of this name exists on the cluster's storage."""
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its final name, in one step where the storage can rename."""
+    files, hadoop_path = _file_system(spark, source)
+    if not files.rename(hadoop_path, _file_system(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows; reads at most ``limit + 1`` of them."""
     return df.limit(limit + 1).count() <= limit

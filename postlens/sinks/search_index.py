@@ -43,9 +43,30 @@ def write_documents(
     out.write.mode("overwrite").json(f"{location.rstrip('/')}/batch_id={batch_id}")
 
 
+def write_documents_and_rejects(
+    rows: DataFrame, location: str, batch_id: int, doc_id: Column, fields: list[str], rejected: list[str]
+) -> None:
+    """Write rows that are ``valid`` as documents of a folder index and set the others aside
+    beside them, with the columns ``rejected``, in one pass over the rows."""
+    valid = F.col("valid")
+    rows.select(
+        "valid",
+        F.when(valid, doc_id.cast("string")).alias("doc_id"),
+        F.when(valid, encode_json(*fields)).alias("source"),
+        *(F.when(~valid, F.col(c)).alias(c) for c in rejected),
+    ).write.mode("overwrite").partitionBy("valid").json(f"{location.rstrip('/')}/batch_id={batch_id}")
+
+
+def read_rejects(spark: SparkSession, location: str, schema_ddl: str) -> DataFrame:
+    """The rows that ``write_documents_and_rejects`` set aside."""
+    stored = spark.read.schema(f"doc_id STRING, {schema_ddl}, valid BOOLEAN").json(location)
+    return stored.where("not valid").drop("doc_id", "valid", "batch_id")
+
+
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
     """Every stored document version: ``doc_id``, ``source``, ``batch_id``."""
-    return spark.read.schema("doc_id STRING, source STRING, batch_id BIGINT").json(location)
+    stored = spark.read.schema("doc_id STRING, source STRING, batch_id BIGINT").json(location)
+    return stored.where("doc_id is not null").select("doc_id", "source", "batch_id")
 
 
 def read_current_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -80,20 +80,9 @@ def rejected(lines: DataFrame, keys: list[str], line_col: str = "line") -> DataF
     return select_where(_staged(lines, line_col), reason.isNotNull(), [*keys, reason.alias("reason")])
 
 
-def read_line_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """Every line of the text files below ``root`` (matching ``pattern``) as
-    ``(file_name, line_no, line)``: the path relative to ``root`` and the 1-based line
-    number within the file.
-
-    Large files are read in several splits.  Each split keeps its lines in order, so a
-    line's number is its place in the split plus the lines of the file's earlier splits;
-    those come from a table with one row per split, never from gathering a file.
-    """
-    base = root.rstrip("/")
-    if base.startswith("file:"):
-        base = "/" + base[len("file:"):].lstrip("/")
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
+def _text_lines(reader, root: str, pattern: str) -> DataFrame:
+    return (
+        reader.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
         .text(root)
         .select(
@@ -101,9 +90,28 @@ def read_line_files(spark: SparkSession, root: str, pattern: str = "*") -> DataF
             F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.col("value").alias("line"),
-            F.monotonically_increasing_id().alias("_id"),
         )
     )
+
+
+def stream_line_files(spark: SparkSession, root: str, pattern: str = "*", max_files_per_trigger: int = 200) -> DataFrame:
+    """The lines of text files below ``root`` as a stream that takes every new file once.
+    ``number_lines`` gives the lines of a micro-batch, which holds whole files, their numbers."""
+    reader = spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _text_lines(reader, root, pattern)
+
+
+def number_lines(lines: DataFrame, root: str) -> DataFrame:
+    """``(file_name, line_no, line)`` of lines as they were read from files below ``root``.
+
+    Large files are read in several splits.  Each split keeps its lines in order, so a
+    line's number is its place in the split plus the lines of the file's earlier splits;
+    those come from a table with one row per split, never from gathering a file.
+    """
+    base = root.rstrip("/")
+    if base.startswith("file:"):
+        base = "/" + base[len("file:"):].lstrip("/")
+    lines = lines.withColumn("_id", F.monotonically_increasing_id())
     # Lines of one split sit together in one task, numbered consecutively.
     splits = lines.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -118,3 +126,10 @@ def read_line_files(spark: SparkSession, root: str, pattern: str = "*") -> DataF
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
         "line",
     )
+
+
+def read_line_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """Every line of the text files below ``root`` (matching ``pattern``) as
+    ``(file_name, line_no, line)``: the path relative to ``root`` and the 1-based line
+    number within the file."""
+    return number_lines(_text_lines(spark.read, root, pattern), root)
