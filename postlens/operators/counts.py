@@ -44,6 +44,7 @@ def running_sum_changelog(
     id_col: str,
     chunk: Column,
     sum_name: str = "data_sum",
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Changelog of a per-key running sum taken one row at a time in ``order_cols``.
 
@@ -53,9 +54,15 @@ def running_sum_changelog(
     ``chunk`` must grow with ``order_cols`` (for example the hour of a timestamp).  Rows
     are summed per (key, chunk) first; a key's chunk offsets come from that small table,
     so a hot key is split over as many tasks as it has chunks.
+
+    ``earlier`` continues from totals ``(key, total, rows)`` of rows taken before.
     """
     rows = df.select(key, value, id_col, *order_cols, chunk.alias("_chunk"))
     totals = rows.groupBy(key, "_chunk").agg(F.sum(value).alias("_total"), F.count(F.lit(1)).alias("_rows"))
+    if earlier is not None:  # as a chunk before all others: NULL sorts first
+        totals = totals.unionByName(earlier.select(
+            key, F.lit(None).cast(totals.schema["_chunk"].dataType).alias("_chunk"),
+            F.col("total").alias("_total"), F.col("rows").alias("_rows")))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         key,

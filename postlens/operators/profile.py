@@ -2,20 +2,20 @@
 
 pandas-style semantics: NULL and NaN are both missing for floating-point columns and are
 ignored by the statistics.  Exact quantiles interpolate linearly at position
-``(n - 1) * p`` of the sorted values.  They are found without gathering a column in one
-place: values are reduced to ``(value, weight)`` pairs, the pairs are range-sorted and
-given running weights, and only the pairs that straddle a requested position are kept.
+``(n - 1) * p`` of the sorted values.  They are selected without sorting a column: a sketch
+bounds each quantile, one pass counts the values between and outside the bounds, and only
+the few distinct values inside them are put in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from postlens.operators.ranking import dense_position, sorted_prefix_sums
+from postlens.operators.ranking import SKETCH_ACCURACY, dense_position
 
 
 def present(c: Column, is_float: bool) -> Column:
@@ -28,8 +28,12 @@ def _is_float(df: DataFrame, name: str) -> bool:
 
 
 def _value_at(r: Column) -> Column:
-    """The value whose run of sorted positions ``[before, before + w)`` holds ``r``."""
-    return F.min(F.when((F.col("before") <= r) & (r < F.col("before") + F.col("w")), F.col("v")))
+    """The value at sorted position ``r``, from runs of values ``[low, high]`` that take the
+    positions ``[before, before + w)``; a longer run gives only its first and last value."""
+    first, last = r == F.col("before"), r == F.col("before") + F.col("w") - 1
+    inside = F.when(first | (F.col("low") == F.col("high")), F.col("low")).when(last, F.col("high")).otherwise(
+        F.raise_error(F.lit("a quantile lies outside its bounds")).cast("double"))
+    return F.min(F.when((F.col("before") <= r) & (r < F.col("before") + F.col("w")), inside))
 
 
 def present_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -52,14 +56,24 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     """One row per column with ``q0, q1, ...``: exact linearly interpolated quantiles
     (NULL and NaN ignored; NULL when a column has no value).
 
-    All columns share one range sort of ``(column, value, weight)`` triples; positions
-    are made relative to each column's first position.
+    The sketch's rank error is at most ``1 / SKETCH_ACCURACY`` of all values, so that share
+    of them at most lies between the bounds of a quantile.
     """
-    weighted = present_values(df, columns).groupBy("column", "v").agg(F.count(F.lit(1)).alias("w"))
-    cum = sorted_prefix_sums(weighted, [F.col("column"), F.col("v")], F.col("w"), "before")
+    values, margin = present_values(df, columns), 2 / SKETCH_ACCURACY
+    around = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
     # One row per requested column: its size is bounded by len(columns).
-    bounds = cum.groupBy("column").agg(F.min("before").alias("_start"), F.sum("w").alias("_n"))
-    rel = cum.join(F.broadcast(bounds), "column").withColumn("before", F.col("before") - F.col("_start"))
+    bounds = values.groupBy("column").agg(F.percentile_approx("v", around, SKETCH_ACCURACY).alias("b"))
+    v, inside, gap = F.col("v"), F.lit(False), F.lit(0)
+    for i in range(len(probs)):
+        inside = inside | v.between(F.col("b")[2 * i], F.col("b")[2 * i + 1])
+        gap = gap + (v > F.col("b")[2 * i + 1]).cast("int")
+    runs = values.join(F.broadcast(bounds), "column").groupBy(
+        "column", F.when(inside, v).alias("_value"), F.when(~inside, gap).alias("_gap")
+    ).agg(F.min("v").alias("low"), F.max("v").alias("high"), F.count(F.lit(1)).alias("w"))
+    of_column = Window.partitionBy("column")
+    earlier = of_column.orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    rel = runs.withColumn("before", F.coalesce(F.sum("w").over(earlier), F.lit(0))).withColumn(
+        "_n", F.sum("w").over(of_column))
     outs = []
     for i, p in enumerate(probs):
         pos = (F.col("_n") - 1) * F.lit(float(p))
@@ -72,7 +86,8 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     return _column_list(df, columns).join(picked, "column", "left").select(
         "column",
         *[
-            (F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}")).alias(f"q{i}")
+            F.when(F.col(f"_lo{i}") == F.col(f"_hi{i}"), F.col(f"_lo{i}")).otherwise(
+                F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}")).alias(f"q{i}")
             for i in range(len(probs))
         ],
     )
@@ -105,8 +120,8 @@ def all_column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, std, min, p25, p50, p75, max (exact quartiles).
 
-    One aggregation gives the moments of all columns and one shared sort their
-    quartiles; both results have one row per column.
+    One aggregation gives the moments of all columns, another selects their quartiles; both
+    results have one row per column.
     """
     quartiles = column_quantiles(df, columns, [0.25, 0.5, 0.75])
     return all_column_moments(df, columns).join(quartiles, "column").select(

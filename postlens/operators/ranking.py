@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from postlens.session import checkpoint_root
 
+SKETCH_ACCURACY = 100_000  # quantile sketches err by at most 1 in so many ranks
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -100,3 +102,33 @@ def tail_rows(
     return bottom.withColumn(
         name, total - F.row_number().over(Window.orderBy(*reverse_cols))
     )
+
+
+def rows_at(df: DataFrame, key: str, positions: Sequence[int], name: str = "row_idx") -> DataFrame:
+    """The rows at some 0-based positions in ascending order of the unique numeric column
+    ``key``; positions beyond the end give no row, and rows without a key have no position.
+
+    A quantile sketch bounds each position's key and one pass counts the smaller keys, so
+    only the rows between the bounds are sorted.
+    """
+    keyed, wanted = df.where(F.col(key).isNotNull()), sorted(set(positions))
+    count = keyed.count()
+    wanted = [p for p in wanted if p < count]
+    if not wanted:
+        return df.limit(0).withColumn(name, F.lit(0).cast("bigint"))
+    margin = 2 + 2 * count / SKETCH_ACCURACY
+    around = [min(max((p + side) / count, 0.0), 1.0) for p in wanted for side in (-margin, margin)]
+    found = keyed.select(F.percentile_approx(key, around, SKETCH_ACCURACY)).first()[0]
+    # The sketch holds doubles: leave room for the rounding of large whole keys.
+    room = [abs(k) >> 50 if isinstance(k, int) else 0 for k in found]
+    lows = [k - r for k, r in zip(found[::2], room[::2])]
+    highs = [k + r for k, r in zip(found[1::2], room[1::2])]
+    smaller = keyed.agg(*(F.count_if(F.col(key) < low) for low in lows)).first()
+    ranges = F.filter(
+        F.array(*(
+            F.when(F.col(key).between(low, high), F.struct(F.lit(p).alias("at"), F.lit(s).alias("before")))
+            for p, low, high, s in zip(wanted, lows, highs, smaller))),
+        lambda r: r.isNotNull())
+    near = keyed.withColumn("_range", F.explode(ranges))
+    place = F.col("_range.before") + F.row_number().over(Window.partitionBy("_range.at").orderBy(key)) - 1
+    return near.withColumn(name, place.cast("bigint")).where(F.col(name) == F.col("_range.at")).drop("_range")

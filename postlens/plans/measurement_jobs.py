@@ -234,8 +234,7 @@ def take_positions(
     """Rows and data columns picked by 0-based position (rows in sample_id order)."""
     df = _measurements(spark, tables_dir)
     picked = [DATA_COLUMNS[i] for i in columns]
-    numbered = ranking.dense_position(df, [F.asc("sample_id")])
-    return numbered.where(F.col("row_idx").isin(*rows)).select("row_idx", *picked)
+    return ranking.rows_at(df.select("sample_id", *picked), "sample_id", rows).select("row_idx", *picked)
 
 
 def filter_greater(spark: SparkSession, tables_dir: str, threshold: float = 5.0) -> DataFrame:

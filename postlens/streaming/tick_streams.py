@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from postlens.operators.counts import running_sum_changelog
+from postlens.session import path_exists
 from postlens.sinks.search_index import write_documents
 from postlens.streaming.runner import start
 
 TICK_SCHEMA_DDL = "tick_id BIGINT, id BIGINT, data TINYINT, emitted_at TIMESTAMP"
 CHANGELOG_SCHEMA_DDL = "tick_id BIGINT, op STRING, id_res BIGINT, data_sum BIGINT"
+TOTALS_DDL = "id_res BIGINT, total BIGINT, rows BIGINT"
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+def bucket_readings(ticks: DataFrame) -> DataFrame:
+    """The present readings of buckets ``id div 2`` above 1, as 64-bit numbers."""
+    return ticks.select(
+        "tick_id", "emitted_at", F.expr("id div 2").alias("id_res"), F.col("data").cast("bigint").alias("data")
+    ).where(F.col("data").isNotNull() & (F.col("id_res") > 1))
 
 
 def read_ticks_stream(
@@ -70,37 +71,6 @@ def bucket_sum_stream(
     return start(sums, checkpoint, output_mode="update", batch_writer=write, available_now=available_now)
 
 
-def _bucket_changes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One bucket's readings of a micro-batch, taken in emission order, as changelog rows
-    continuing from the bucket's running sum kept in ``state``."""
-    rows = pd.concat(list(chunks)).sort_values(["emitted_at", "tick_id"], kind="stable")
-    data = rows["data"].to_numpy(dtype=np.int64)
-    ticks = rows["tick_id"].to_numpy(dtype=np.int64)
-    before = int(state.get[0]) if state.exists else None
-    sums = np.cumsum(data) + (before or 0)
-    first = 0 if before is not None else 1
-    ops, out_ticks, out_sums = [], [], []
-    if before is None:
-        ops.append("+I")
-        out_ticks.append(ticks[:1])
-        out_sums.append(sums[:1])
-    later = slice(first, None)
-    n = len(ticks) - first
-    # Each later reading retracts the previous sum and inserts the new one.
-    ops += ["-U", "+U"] * n
-    out_ticks.append(np.repeat(ticks[later], 2))
-    out_sums.append(np.column_stack([sums[later] - data[later], sums[later]]).ravel())
-    state.update((int(sums[-1]),))
-    yield pd.DataFrame(
-        {
-            "tick_id": np.concatenate(out_ticks),
-            "op": ops,
-            "id_res": key[0],
-            "data_sum": np.concatenate(out_sums),
-        }
-    )
-
-
 def changelog_stream(
     spark: SparkSession,
     location: str,
@@ -114,22 +84,30 @@ def changelog_stream(
     """The bucket sums as a changelog stream: per reading, ``+I`` for a new bucket, else
     ``-U`` with the previous sum and ``+U`` with the new one.
 
-    Each bucket's running sum is keyed state.  Within a micro-batch a bucket's readings
-    are taken in order of emission time, then tick id; across micro-batches in arrival
-    order, so the result equals the stored-table changelog when readings arrive in
-    emission order.  Rows are written per micro-batch to ``sink/batch_id=N`` (a replayed
-    batch rewrites its own folder).  A bucket's readings of one micro-batch are handled
-    by one task, so bound micro-batches with ``max_files_per_trigger``.
+    Within a micro-batch a bucket's readings are taken in order of emission time, then tick
+    id; across micro-batches in arrival order, so the result equals the stored-table
+    changelog when readings arrive in emission order.
+
+    Every micro-batch stores the totals of all buckets beside the checkpoint, and the next one
+    continues from them.  Inside a micro-batch the running sums are split by minute of
+    emission, so a bucket with most of the readings spreads over tasks.  Rows go to
+    ``sink/batch_id=N``; a replayed micro-batch starts from the same totals and rewrites them.
     """
-    ticks = read_ticks_stream(spark, location, file_pattern, max_files_per_trigger)
-    rows = ticks.select(
-        "tick_id", "emitted_at", F.expr("id div 2").alias("id_res"), F.col("data").cast("bigint").alias("data")
-    ).where(F.col("data").isNotNull() & (F.col("id_res") > 1))
-    changes = rows.groupBy("id_res").applyInPandasWithState(
-        _bucket_changes, CHANGELOG_SCHEMA_DDL, "data_sum bigint", "append", GroupStateTimeout.NoTimeout
-    )
+    readings = bucket_readings(read_ticks_stream(spark, location, file_pattern, max_files_per_trigger))
+    totals_folder = f"{checkpoint.rstrip('/')}_totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
-
-    return start(changes, checkpoint, output_mode="append", batch_writer=write, available_now=available_now)
+        session = batch.sparkSession
+        before = f"{totals_folder}/{batch_id - 1}"
+        if path_exists(session, before):
+            earlier = session.read.schema(TOTALS_DDL).parquet(before)
+        else:
+            earlier = session.createDataFrame([], TOTALS_DDL)
+        changes = running_sum_changelog(
+            batch, "id_res", "data", ["emitted_at"], "tick_id", F.date_trunc("minute", "emitted_at"), earlier=earlier)
+        changes.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+        added = batch.groupBy("id_res").agg(F.sum("data").alias("total"), F.count(F.lit(1)).alias("rows"))
+        totals = earlier.unionByName(added).groupBy("id_res").agg(F.sum("total").alias("total"), F.sum("rows").alias("rows"))
+        totals.write.mode("overwrite").parquet(f"{totals_folder}/{batch_id}")
+
+    return start(readings, checkpoint, batch_writer=write, available_now=available_now)

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from postlens.plans import measurement_jobs as M
 from postlens.sources.tables import read_table
@@ -138,3 +139,35 @@ def test_csv_scan_reads_quoted_text_and_blank_line(spark, tmp_path):
     assert rows[1].clase == ' b, "c" '
     assert rows[2].clase is None
     assert str(M.read_measurements_csv(spark, str(path)).schema["sample_id"].dataType) == "LongType()"
+
+
+def test_exact_selection_equals_sorting(spark):
+    from postlens.operators.profile import column_quantiles
+    from postlens.operators.ranking import rows_at
+
+    rng = np.random.default_rng(4)
+    # Values made up for this test: many ties, few values, none, infinities and a wide range.
+    columns = {
+        "ties": rng.integers(0, 5, 20_000).astype(float), "wide": rng.lognormal(0, 20, 20_000),
+        "whole": np.arange(20_000.0), "sparse": np.where(np.arange(20_000) % 9_999 == 1, 3.5, np.nan),
+        "none": np.full(20_000, np.nan), "endless": np.where(np.arange(20_000) % 3 == 0, np.inf, 1.0),
+    }
+    rows = [(i, *map(float, values)) for i, values in enumerate(zip(*columns.values()))]
+    df = spark.createDataFrame(rows, "id bigint, " + ", ".join(f"{c} double" for c in columns)).repartition(7)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.50001, 0.999, 1.0]
+    got = {r["column"]: r for r in column_quantiles(df, list(columns), probs).collect()}
+    for name, values in columns.items():
+        present = np.sort(values[~np.isnan(values)])
+        for i, p in enumerate(probs):
+            if not len(present):
+                assert got[name][f"q{i}"] is None
+                continue
+            at = (len(present) - 1) * p
+            low, high = present[int(np.floor(at))], present[int(np.ceil(at))]
+            expected = low if low == high else low + (high - low) * (at - np.floor(at))
+            assert got[name][f"q{i}"] == expected or np.isclose(got[name][f"q{i}"], expected, rtol=1e-12)
+    spread = df.select((F.col("id") * F.col("id") * 1_000_000_007 - 5_000_000_000).alias("key"), "id")
+    positions = [0, 7, 8, 9_999, 19_999, 20_000, 7]
+    found = rows_at(spread, "key", positions).collect()
+    assert sorted((r.row_idx, r.id) for r in found) == [(p, p) for p in (0, 7, 8, 9_999, 19_999)]
+    assert rows_at(spread.limit(0), "key", [0]).count() == 0

@@ -350,6 +350,26 @@ def test_changelog_stream_equals_stored_changelog(spark, tables):
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
 
 
+def test_a_hot_bucket_spreads_and_sums_continue_after_a_restart(spark):
+    from postlens.streaming import tick_streams
+
+    work = tempfile.mkdtemp(prefix="hot-bucket-")
+    start = dt.datetime(2026, 4, 1)
+    rows = [(i, 14 if i % 10 else 40, i % 7, start + dt.timedelta(seconds=5 * i)) for i in range(3000)]
+    for n in range(3):  # one file and one start of the job each
+        spark.createDataFrame(rows[n * 1000 : n * 1000 + 1000], tick_streams.TICK_SCHEMA_DDL).coalesce(1).write.mode(
+            "append").parquet(f"{work}/ticks")
+        run_to_end(tick_streams.changelog_stream(spark, f"{work}/ticks", f"{work}/sink", f"{work}/ckpt"))
+    sums, expected = {}, []
+    for tick, ident, data, _ in rows:
+        bucket, old = ident // 2, sums.get(ident // 2)
+        sums[bucket] = (old or 0) + data
+        expected += [(tick, "+I", bucket, data)] if old is None else [
+            (tick, "-U", bucket, old), (tick, "+U", bucket, sums[bucket])]
+    got = spark.read.parquet(f"{work}/sink").select("tick_id", "op", "id_res", "data_sum").collect()
+    assert sorted(map(tuple, got)) == sorted(expected)
+
+
 def test_archive_files_read_back_with_exact_line_numbers(spark, tables):
     from postlens.sources.archive import read_line_files
 
