@@ -1,6 +1,7 @@
 """Benchmark decontamination: passages of test items found in training texts.
 
-Rare word n-grams of the items are the seeds.  A document that holds a seed is aligned
+Rare word n-grams of the items are the seeds; an item shorter than a seed is looked for word
+by word.  A document that holds a seed is aligned
 with the seed's item (Smith-Waterman over words), which scores edited copies too.  The
 benchmark is small and goes to every task, in blocks if need be; the corpus is never
 shuffled.
@@ -9,6 +10,7 @@ shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 from math import ceil
 
@@ -17,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.common import stored
+
 SEED_WORDS = 3
 CHANCE_RATE = 1e-7  # a seed is rare if chance puts it at fewer than this share of word positions
 LEAST_SEEDS = 3  # the rarest ones that an item always keeps
 LEAST_SCORE = 0.5  # share of the score of a verbatim copy
 MATCH, MISMATCH, GAP = 2, -1, -1
 BLOCK_ITEMS = 20_000
+WINDOW = 8  # item lengths that are aligned at once
 
 _SPLIT = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
 COPIES = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()),
@@ -70,17 +75,21 @@ class CopyFinder:
                 self.ids.append(item_id)
                 self.items.append(np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]))
         self.keys = self.places = None
+        self.short: dict[int, list[tuple[int, int]]] = {}  # items shorter than a seed, by length
+        for n, item in enumerate(self.items):
+            if len(item) < SEED_WORDS:
+                self.short.setdefault(len(item), []).append((int(self._grams(item, len(item))[0][0]), n))
 
     def numbers(self, text: str | None) -> np.ndarray:
         """The text's words as vocabulary numbers; 0 for words in no item."""
         words = words_of(text)
         return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
 
-    def _grams(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _grams(self, numbers: np.ndarray, size: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]:
         """Keys and positions of the n-grams made of vocabulary words alone."""
-        if len(numbers) < SEED_WORDS:
+        if len(numbers) < size:
             return np.empty(0, np.int64), np.empty(0, np.int64)
-        parts = [numbers[i : len(numbers) - SEED_WORDS + 1 + i] for i in range(SEED_WORDS)]
+        parts = [numbers[i : len(numbers) - size + 1 + i] for i in range(size)]
         at = np.flatnonzero(np.logical_and.reduce([p > 0 for p in parts]))
         key = np.zeros(len(at), np.int64)
         for part in parts:
@@ -116,11 +125,36 @@ class CopyFinder:
             groups = np.split(begins, np.flatnonzero(np.diff(begins) > length) + 1)
             for group in groups:
                 begin = max(0, int(group[0]) - length // 2)
-                found += self._copies_within(item, numbers, begin, int(group[-1]) + length + length // 2)
+                found += self._copies_between(item, numbers, begin, int(group[-1]) + length + length // 2)
+        return found + self._short_copies(numbers)
+
+    def _short_copies(self, numbers: np.ndarray) -> list[dict]:
+        """Verbatim copies of the items that are shorter than a seed."""
+        found = []
+        for size, items in self.short.items():
+            keys, at = self._grams(numbers, size)
+            for key, item in items:
+                found += [{"item_id": self.ids[item], "score": 1.0, "first_word": first, "last_word": first + size - 1}
+                          for first in at[keys == key].tolist()]
+        return found
+
+    def _copies_between(self, item: int, numbers: np.ndarray, begin: int, end: int) -> list[dict]:
+        """All copies of an item between two words, taken in windows of bounded size.
+
+        A copy spans less than two item lengths (more gaps would cost it half its score), so
+        one that begins earlier than that before a window's end lies whole in the window; the
+        others are left to the next window."""
+        length, found, end = len(self.items[item]), [], min(end, len(numbers))
+        while begin < end:
+            stop = min(end, begin + WINDOW * length)
+            edge = end if stop == end else stop - 2 * length
+            here = [c for c in self._copies_within(item, numbers, begin, stop) if c["first_word"] < edge]
+            found += here
+            begin = max([edge, *(c["last_word"] + 1 for c in here)])
         return found
 
     def _copies_within(self, item: int, numbers: np.ndarray, begin: int, end: int) -> list[dict]:
-        """All copies of an item between two words: the best one, then those beside it."""
+        """All copies of an item in a window: the best one, then those beside it."""
         length, found, parts = len(self.items[item]), [], [(begin, min(end, len(numbers)))]
         least = LEAST_SCORE * MATCH * length
         while parts:
@@ -162,30 +196,30 @@ def _copies(finder: CopyFinder, text: str) -> Column:
     return of_batch(text)
 
 
-def copies_column(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> Column:
-    """For every document the list of benchmark items that it copies, with scores and word
-    positions.  ``benchmark (item_id, text)`` is taken in blocks of bounded size."""
+def _finders(documents: DataFrame, benchmark: DataFrame) -> Iterator[CopyFinder]:
+    """Finders for ``benchmark (item_id, text)`` in blocks of bounded size."""
     blocks = max(1, ceil(benchmark.count() / BLOCK_ITEMS))
-    items = benchmark.select("item_id", "text")
-    columns = []
-    for block in range(blocks):
-        of_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
-        finder = _finder(documents, [tuple(row) for row in items.where(of_block).collect()])
-        columns.append(_copies(finder, text))
-    return F.concat(*columns) if blocks > 1 else columns[0]
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    for n in range(blocks):
+        yield _finder(documents, [tuple(row) for row in benchmark.where(block == n).select("item_id", "text").collect()])
 
 
 def find_copies(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, score, first_word, last_word)`` for every copy of an item found
     in a document; score 1 is verbatim.
 
-    NULL and empty texts hold no copies, and items shorter than a seed are not looked
-    for.  Repeated rows give repeated results.
+    NULL and empty texts hold no copies, and NULL and empty items have none.  Items of one or
+    two words are found verbatim only.  Repeated rows give repeated results.
     """
-    found = documents.select("doc_id", F.explode(copies_column(documents, benchmark)).alias("copy"))
-    return found.select("doc_id", "copy.*")
+    found = [documents.select("doc_id", F.explode(_copies(finder, "text")).alias("copy")).select("doc_id", "copy.*")
+             for finder in _finders(documents, benchmark)]
+    return reduce(DataFrame.union, found)
 
 
 def without_copies(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that copy no benchmark item."""
-    return documents.where(F.size(copies_column(documents, benchmark)) == 0)
+    """The documents that copy no benchmark item.  Every further block of items works on what
+    the one before has left."""
+    left = documents
+    for n, finder in enumerate(_finders(documents, benchmark)):
+        left = (stored(left, "without-copies") if n else left).where(F.size(_copies(finder, "text")) == 0)
+    return left

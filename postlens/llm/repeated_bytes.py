@@ -105,16 +105,16 @@ def _pieces(part: list[tuple], least: int, crowded: np.ndarray) -> pa.RecordBatc
         shards[len(shards) - len(singles):] = contents[len(shards) - len(singles):] * np.uint64(_FACTORS[0])
 
     stretch = np.searchsorted(ends, begins, side="right")
-    order = sorted(range(len(part)), key=lambda i: (part[i][0] is None, part[i][0] or 0, part[i][1], part[i][2]))
-    rank = np.empty(len(part), np.int64)
-    rank[order] = np.arange(len(part))
-    sizes = np.diff(ends, prepend=0)
-    by_content = np.lexsort((begins, rank[stretch], shards, contents))
-    again = np.zeros(len(begins), bool)
-    again[by_content[1:]] = ((contents[by_content[1:]] == contents[by_content[:-1]])
-                             & (shards[by_content[1:]] == shards[by_content[:-1]]))
+    starts = ends - np.array([len(s[3]) for s in part])
+    inside = begins - starts[stretch] + np.array([s[2] for s in part])[stretch]
+    documents = [(s[0] is None, s[0] or 0, s[1]) for s in part]
+    rank = {document: n for n, document in enumerate(sorted(set(documents)))}
+    place = np.array([rank[d] for d in documents], np.int64)[stretch] << 32 | inside
+    order = np.lexsort((place, shards, contents))
+    new = np.r_[True, (np.diff(contents[order]) != 0) | (np.diff(shards[order]) != 0)]
+    again = np.empty(len(order), bool)  # unless it is the same piece of an equal row
+    again[order] = place[order] != place[order][new][np.cumsum(new) - 1]
     shards = np.where(again, contents + begins.astype(np.uint64), shards)  # known repeats go anywhere
-    inside = begins - (ends - sizes)[stretch] + np.array([s[2] for s in part])[stretch]
     return pa.RecordBatch.from_arrays([
         pa.array([s[0] for s in part], pa.int64()).take(pa.array(stretch)),
         pa.array([s[1] for s in part], pa.int64()).take(pa.array(stretch)),
@@ -203,9 +203,9 @@ def _induce(pieces: pa.Table, least: int) -> pa.RecordBatch:
     left, before = _padded(pieces["left"], least, at_end=True)
     begin, windows = column("begin").astype(np.int64), column("windows").astype(np.int64)
     doc_id = pieces["doc_id"].fill_null(0).to_numpy()
-    place = np.empty(len(begin), np.int64)
-    place[np.lexsort((begin + before, column("text_hash"), doc_id, pieces["doc_id"].is_null().to_numpy()))] = (
-        np.arange(len(begin)))
+    keys = np.array([begin + before, column("text_hash"), doc_id, pieces["doc_id"].is_null().to_numpy(zero_copy_only=False)])
+    order, place = np.lexsort(keys), np.empty(len(begin), np.int64)
+    place[order] = np.cumsum(np.r_[False, (np.diff(keys[:, order]) != 0).any(axis=0)])
     edges = np.diff(np.pad(repeated_windows(left, right, before, windows, place, least), ((0, 0), (1, 1))).astype(np.int8))
     (rows, starts), (_, ends) = np.nonzero(edges == 1), np.nonzero(edges == -1)
     rows_taken = pa.array(rows)
@@ -291,7 +291,7 @@ def remove_repeated_bytes(documents: DataFrame, least_bytes: int = 100) -> DataF
     earliest = Window.partitionBy("shard", "content").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "begin")
     shard = Window.partitionBy("shard")
     judged = (
-        pieces.withColumn("again", F.col("content").isNull() | (F.row_number().over(earliest) > 1))
+        pieces.withColumn("again", F.col("content").isNull() | (F.rank().over(earliest) > 1))
         .withColumn("alone", F.min("content").over(shard) == F.max("content").over(shard))
         .where("again or not alone").drop("content", "alone")
     )

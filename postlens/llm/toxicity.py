@@ -21,7 +21,7 @@ from postlens.llm.labelled import held_out, labelled_texts, numbered_words
 
 SAMPLE_PER_LABEL = 1000  # labelled documents of each kind that the model learns from
 BUCKETS = 1 << 21  # hashed features; three of their numbers fit 63 bits
-CHAIN = 64  # words in one chain
+CHAIN = 64  # words that are worked on side by side
 EVIDENCE = 30.0  # likelihood-ratio statistic from which a word's share in toxic texts is no accident
 ODDS = 10.0  # how much more frequent a toxic word must be in toxic documents
 _WORD = re.compile(r"\S+")
@@ -52,7 +52,7 @@ def chains(values: np.ndarray, lengths: np.ndarray, fill: float) -> tuple[np.nda
 
 
 def marginals(emission: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chance of label 1 for each word of each chain, and the expected number of each
+    """For fitting: the chance of label 1 for each word of each row, and the expected number of each
     label pair, from log-odds of the words and log weights of neighbouring labels."""
     (a00, a01), (a10, a11) = np.exp(transition)
     odds = np.exp(np.clip(emission, -30, 30)).T
@@ -69,6 +69,55 @@ def marginals(emission: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray,
     return (both / (1 + both)).T, (pairs / pairs.sum(axis=0)).sum(axis=(1, 2)).reshape(2, 2)
 
 
+def _ratios(odds: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For every word the weight of label 1 over that of label 0, counting all words of its
+    text up to it.
+
+    Texts are cut into rows that advance together.  Each row is first reduced to what it makes
+    of any ratio that enters it (a 2x2 matrix); these are passed along the text, so a cut
+    changes nothing."""
+    (a00, a01), (a10, a11) = weights
+    table, places = chains(odds, lengths, 1.0)
+    table, counts = table.T, -(-lengths // CHAIN)
+    row_in_text = np.arange(table.shape[1]) - np.repeat(np.cumsum(counts) - counts, counts)
+    first = row_in_text == 0
+
+    def step(zero, one, t):
+        """Weights of both labels one word further on; a text's first word has no neighbour."""
+        next_zero, next_one = zero * a00 + one * a10, zero * a01 + one * a11
+        if t == 0:
+            next_zero, next_one = np.where(first, zero, next_zero), np.where(first, one, next_one)
+        return next_zero, next_one * table[t]
+
+    ones, zeros = np.ones(table.shape[1]), np.zeros(table.shape[1])
+    of_zero, of_one = (ones, zeros), (zeros, ones)
+    for t in range(CHAIN):
+        of_zero, of_one = step(*of_zero, t), step(*of_one, t)
+        total = sum(of_zero) + sum(of_one)
+        of_zero, of_one = [x / total for x in of_zero], [x / total for x in of_one]
+    enters, order = ones.copy(), np.argsort(row_in_text, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(row_in_text[order])) + 1)[1:]:
+        ratio = enters[rows - 1]
+        enters[rows] = ((of_zero[1][rows - 1] + ratio * of_one[1][rows - 1])
+                        / (of_zero[0][rows - 1] + ratio * of_one[0][rows - 1]))
+    ratios = np.empty_like(table)
+    for t in range(CHAIN):
+        zero, one = step(ones, enters, t)
+        ratios[t] = enters = one / zero
+    return ratios.T.ravel()[places]
+
+
+def word_chances(emission: np.ndarray, lengths: np.ndarray, transition: np.ndarray) -> np.ndarray:
+    """The chance of label 1 for every word of consecutive texts, each one whole chain."""
+    if not len(emission):
+        return np.empty(0)
+    odds, weights = np.exp(np.clip(emission, -30, 30)), np.exp(transition)
+    ahead = _ratios(odds, lengths, weights)
+    behind = _ratios(odds[::-1], lengths[::-1], weights.T)[::-1]
+    both = ahead * behind / odds
+    return both / (1 + both)
+
+
 def toxic_features(words: np.ndarray, lengths: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which features mark toxic words: seen in many different surroundings in toxic
     documents and hardly in clean ones.  Copies of a text repeat their surroundings, so
@@ -157,8 +206,7 @@ class ToxicityModel:
     def _summary(self, emission: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per text one, its largest marginal and the logarithm of their sum; and the
         marginal of each word."""
-        table, places = chains(emission, lengths, -30)
-        chance = marginals(table, self.transition)[0].ravel()[places] if len(places) else np.empty(0)
+        chance = word_chances(emission, lengths, self.transition)
         x = np.tile([1.0, 0.0, 0.0], (len(lengths), 1))
         filled = np.flatnonzero(lengths)
         if len(filled):
