@@ -101,8 +101,9 @@ def _pieces(part: list[tuple], least: int, crowded: np.ndarray) -> pa.RecordBatc
         (xxh3_64_intdigest(view[b:e]) for b, e in zip(begins.tolist(), (begins + windows + least - 1).tolist())),
         np.uint64, len(begins))
     before = anchors[begins] - begins
-    if len(crowded):
-        shards[len(shards) - len(singles):] = contents[len(shards) - len(singles):] * np.uint64(_FACTORS[0])
+    if len(crowded):  # a second hash, so that windows in one shard are equal
+        shards[len(shards) - len(singles):] = np.fromiter(
+            (xxh3_64_intdigest(view[b : b + least], 1) for b in singles.tolist()), np.uint64, len(singles))
 
     stretch = np.searchsorted(ends, begins, side="right")
     starts = ends - np.array([len(s[3]) for s in part])
