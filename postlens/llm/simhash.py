@@ -20,6 +20,7 @@ from postlens.llm.common import stored, texts_as_bytes
 from postlens.llm.graph import connected_components
 
 HASH_SEED = 42
+CROWDED_LIST = 64
 _BIT_OF_BYTE = np.arange(8, dtype=np.uint64)
 _LOW_BITS = np.uint64(0x0101010101010101)
 
@@ -83,35 +84,49 @@ def _meeting_points(max_bits: int) -> Column:
     return F.array(*(point(i, F.col("fingerprint").bitwiseAND(F.lit(~b))) for i, b in enumerate(bits)))
 
 
-def _shared_bytes(a: str, b: str) -> Column:
+def _shared_bytes(a: Column, b: Column) -> Column:
     """How many of the eight positional bytes two fingerprints share."""
-    differ = F.col(a).bitwiseXOR(F.col(b))
+    differ = a.bitwiseXOR(b)
     return sum((F.shiftright(differ, 8 * i).bitwiseAND(F.lit(255)) == 0).cast("int") for i in range(8))
 
 
+def _tallied_pairs(members: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs ``(a, b)`` of each posting list that share at least ``8 - max_bits``
+    positional bytes; the others never leave their list."""
+    enough = lambda a: lambda b: (b < a) & (_shared_bytes(a, b) >= 8 - max_bits)
+    pairs = F.transform("all", lambda a: F.struct(a.alias("a"), F.filter("all", enough(a)).alias("partners")))
+    lists = members.groupBy("key").agg(F.collect_list("fingerprint").alias("all"))
+    return lists.select(F.explode(pairs).alias("pair")).select("pair.a", F.explode("pair.partners").alias("b"))
+
+
+def _neighbour_pairs(members: DataFrame, max_bits: int) -> DataFrame:
+    """Links among the fingerprints of crowded lists.  They meet at common values, at most
+    65 at one, and each is linked to the smallest of its meeting."""
+    meetings = (
+        members.select("fingerprint").distinct()
+        .select("fingerprint", F.explode(_meeting_points(max_bits)).alias("point"))
+        .groupBy("point").agg(F.collect_list("fingerprint").alias("all")).where(F.size("all") > 1)
+    )
+    return meetings.select(F.explode("all").alias("a"), F.array_min("all").alias("b")).where("a <> b")
+
+
 def fingerprint_links(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints within ``max_bits`` (1 or
     2) of each other.
 
-    Fingerprints alone in each of their posting lists have no partner.  The others meet
-    at common values; at most 65 distinct fingerprints can meet at one value, so a
-    crowded posting list never turns into all of its pairs.  Each is linked to the
-    smallest of its meeting after the count of shared positional bytes and the bit
-    distance have been checked.
+    Within every posting list the shared positional bytes of each pair are counted, and
+    pairs that reach the guaranteed number have their bits compared.  A list of more than
+    ``CROWDED_LIST`` fingerprints would make too many pairs; its members are linked by way
+    of their neighbour values instead, which finds the same groups.
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
     postings = fingerprints.select("fingerprint", F.explode(_posting_keys(max_bits)).alias("key"))
-    lists = postings.groupBy("key").agg(
-        F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low <> high").select("key")
-    partnered = postings.join(lists, "key", "left_semi").select("fingerprint").distinct()
-    meetings = (
-        partnered.select("fingerprint", F.explode(_meeting_points(max_bits)).alias("point"))
-        .groupBy("point").agg(F.collect_list("fingerprint").alias("all")).where(F.size("all") > 1)
-    )
-    pairs = meetings.select(F.explode("all").alias("a"), F.array_min("all").alias("b")).where("a <> b").distinct()
-    return pairs.where((_shared_bytes("a", "b") >= 8 - max_bits)
-                       & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
+    lists = postings.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    members = stored(postings.join(lists, "key"), "posting-lists")
+    crowded = F.col("members") > CROWDED_LIST
+    pairs = _tallied_pairs(members.where(~crowded), max_bits).union(_neighbour_pairs(members.where(crowded), max_bits))
+    return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).distinct()
 
 
 def _rooted(documents: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:

@@ -38,7 +38,9 @@ def odd_texts():
     return [base, base, base + " end", None, "", "  \n", "one", "Two Words", words(rng, 20_000), "ÉCOLE É\u00a0x"]
 
 
-def test_simhash_groups_match_brute_force(spark, odd_texts):
+@pytest.mark.parametrize("crowded", [64, 2])
+def test_simhash_groups_match_brute_force(spark, odd_texts, monkeypatch, crowded):
+    monkeypatch.setattr(simhash, "CROWDED_LIST", crowded)
     rng = random.Random(1)
     base = [words(rng, 60).split() for _ in range(12)]
     texts = odd_texts + [" ".join(w if rng.random() > 0.02 else "zz" for w in rng.choice(base)) for _ in range(150)]
