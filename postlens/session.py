@@ -46,6 +46,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path)
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, with those above it, where there is none."""
+    files, hadoop_path = _file_system(spark, path)
+    files.mkdirs(hadoop_path)
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished folder its final name, in one step where the storage can rename."""
     files, hadoop_path = _file_system(spark, source)

@@ -156,13 +156,6 @@ def valid_posts(records: DataFrame, fields: Sequence[str] = POST_FIELDS) -> Data
     return select_where(_parsed(records), post_is_valid(v), [*keep, *wanted])
 
 
-def bad_records(records: DataFrame) -> DataFrame:
-    """Records that cannot be decoded, with their raw value, for quarantine."""
-    return select_where(
-        _parsed(records), ~post_is_valid(F.col("_v")), ["topic", "partition", "offset", "ts", "value"]
-    )
-
-
 def to_messages(df: DataFrame, value: Column, topic: str, headers: Sequence[str] = ()) -> DataFrame:
     """Keyless UTF-8 messages for ``topic`` from a JSON text column.  The columns named in
     ``headers`` travel beside the value, as text."""

@@ -168,7 +168,7 @@ def test_late_records_join_sessions_and_a_gap_of_one_hour_holds_them(spark):
             "topic", "partition", "offset", F.timestamp_micros("at").alias("ts"), F.lit(None).cast("binary").alias("key"),
             F.encode("value", "UTF-8").alias("value")).write.mode("append").parquet(topic)
         run_to_end(topic_streams.posting_sessions_stream(spark, topic, f"{work}/sessions", f"{work}/checkpoint"))
-    assert _stored(topic_streams.read_latest_sessions(spark, f"{work}/sessions")) == _sessions(sum(runs, []))
+    assert _stored(topic_streams.read_sessions(spark, f"{work}/sessions")) == _sessions(sum(runs, []))
 
 
 def test_a_session_without_a_pause_keeps_small_state_rows(spark):
@@ -180,6 +180,6 @@ def test_a_session_without_a_pause_keeps_small_state_rows(spark):
         "topic", "partition", "offset", F.timestamp_micros("at").alias("ts"), F.lit(None).cast("binary").alias("key"),
         F.encode("value", "UTF-8").alias("value")).write.mode("append").parquet(topic)
     run_to_end(topic_streams.posting_sessions_stream(spark, topic, f"{work}/sessions", f"{work}/checkpoint"))
-    assert _stored(topic_streams.read_latest_sessions(spark, f"{work}/sessions")) == _sessions(rows)
+    assert _stored(topic_streams.read_sessions(spark, f"{work}/sessions")) == _sessions(rows)
     state = spark.read.format("statestore").load(f"{work}/checkpoint")
     assert state.select(F.max(F.length(F.to_json("value")))).first()[0] < 1000

@@ -451,3 +451,31 @@ def test_archive_file_names_keep_special_characters(spark):
     got = read_line_files(spark, root).collect()
     assert sorted(map(tuple, got)) == sorted(
         (name, n, line) for name in names for n, line in enumerate(["first", "second", "third"], 1))
+
+
+def test_word_count_decodes_once_and_survives_a_repeated_micro_batch(spark, tables):
+    topic = _split_topic(tables, 3)
+    work = tempfile.mkdtemp(prefix="wc-repeat-")
+    stop = read_table(spark, tables, "stop_words")
+
+    def run():
+        for q in topic_streams.word_count_stream(spark, topic, f"{work}/index", f"{work}/ckpt", stop):
+            run_to_end(q)
+
+    run()
+    # As if the job had been lost after its last writes, before they were noted as done.
+    for query in ("records", "counts"):
+        commits = f"{work}/ckpt/{query}/commits"
+        last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            if os.path.exists(f"{commits}/{name}"):
+                os.remove(f"{commits}/{name}")
+    run()
+    good = _decoded(spark, tables)
+    got = read_current_fields(spark, f"{work}/index", "word STRING, number BIGINT").collect()
+    assert {r.word: r.number for r in got} == dict(R.word_counts([p["tweet"] for _, p in good], _stop(spark, tables)))
+    places = {(r.partition, r.offset) for r, _ in good}
+    bad = {(r.partition, r.offset, r.value) for r in _records(spark, tables) if (r.partition, r.offset) not in places}
+    aside = spark.read.parquet(f"{work}/index_quarantine").collect()
+    assert len(aside) == len({(r.partition, r.offset) for r in aside})
+    assert {(r.partition, r.offset, r.value) for r in aside} == bad
