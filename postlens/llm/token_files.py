@@ -7,6 +7,7 @@ mask, uncompressed: any sequence is found by arithmetic and read without copying
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -23,20 +24,31 @@ from postlens.llm.common import WordValues, file_system, stored
 SEQUENCE = 2048  # ids in a sequence
 BATCH = 256  # sequences in a record batch
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# The tokenizer settings under which a text's ids are those of its words in a row.
+_WORD_NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+_WORD_SPLITTER = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
 _WORD = re.compile(rf"([{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 
 
 def word_encoder(tokenizer_file: str) -> tuple[Callable[[str], bytes], str]:
     """A function from a text to its packed ids, and the ids' NumPy type.
 
-    For vocabularies of lower-cased words whose tokenizer drops white space and splits
-    letters from other characters: a text's ids are then those of its words in a row, and
-    each distinct word is encoded once.
+    Where the tokenizer lower-cases, drops white space and splits letters from other
+    characters, a text's ids are those of its words in a row, and each distinct word is
+    encoded once.  With any other tokenizer every text is encoded whole.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     kind = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-    byte_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     packed = lambda ids: np.array(ids, kind).tobytes()
+    with open(tokenizer_file, encoding="utf-8") as file:
+        settings = json.load(file)
+    if (settings["normalizer"], settings["pre_tokenizer"]) != (_WORD_NORMALIZER, _WORD_SPLITTER):
+        return lambda text: packed(tokenizer.encode(text, add_special_tokens=False).ids), kind
+    byte_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def letters(run: str) -> bytes:
         spelled = run if run.isascii() else byte_letters.pre_tokenize_str(run)[0][0]

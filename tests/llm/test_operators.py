@@ -106,8 +106,9 @@ def test_archives_round_trip(spark):
     assert warc.write_archives(df.limit(0), folder).count() == 0
 
 
-def test_token_files_round_trip(spark, odd_texts):
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+@pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_token_files_round_trip(spark, odd_texts, vocabulary):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
     texts = odd_texts + ["It's 42% <|endoftext|> don't STOP!!! a\tb\x1cc", "日本語 e\u0301 ΟΔΟΣ İx", "x" * 5000]
     folder = fresh_dir(spark, "tokens")
     index = token_files.write_token_files(documents(spark, texts).repartition(4), folder, vocabulary, sequence=64)
