@@ -1,5 +1,6 @@
 """Post, status, revenue and table-basics jobs against plain-Python references."""
 
+import glob
 import json
 import math
 import re
@@ -7,7 +8,9 @@ from collections import Counter
 
 from postlens.plans import post_jobs as P
 from postlens.plans import revenue_jobs, table_jobs
+from postlens.session import checkpoint_root
 from postlens.sources.tables import read_table
+from postlens.sources.topic import read_topic
 from tests import reference as R
 
 
@@ -128,14 +131,28 @@ def test_sample_is_repeatable_and_bounded(spark, tables):
 
 def test_publish_api_statuses(spark, tables):
     word = re.compile(r"(?<![^\W_])music(?![^\W_])", re.IGNORECASE)
-    matches = {}
-    for s in _rows(spark, tables, "raw_statuses"):
+    matches, statuses = {}, _rows(spark, tables, "raw_statuses")
+    for s in statuses:
         if s.lang == "en" and s.full_text and word.search(s.full_text):
             matches[s.id_str] = s
     top = sorted(matches, key=lambda i: -int(i))[:100]
+    earlier = set(glob.glob(f"{checkpoint_root(spark)}/api_posts_topic-*".removeprefix("file:")))
     got = P.publish_api_statuses(spark, tables).collect()
     assert [r.id_str for r in sorted(got, key=lambda r: r.position)] == top
     assert [r.position for r in sorted(got, key=lambda r: r.position)] == list(range(1, len(top) + 1))
+    (topic,) = set(glob.glob(f"{checkpoint_root(spark)}/api_posts_topic-*".removeprefix("file:"))) - earlier
+    messages = read_topic(spark, topic).collect()
+    assert all(m.key is None and m.topic == "posts_raw" for m in messages)
+    published = sorted((json.loads(m.value.decode()) for m in messages), key=lambda post: -int(post["id_str"]))
+    returned = [r.asDict() for r in sorted(got, key=lambda r: r.position)]
+    assert published == [{k: v for k, v in row.items() if k != "position"} for row in returned]
+    for post in published:
+        versions = [s for s in statuses if s.id_str == post["id_str"]]
+        assert any(
+            (post["tweet"], post["retweet_count"], post["favorite_count"], post["lang"], post["username"],
+             post["location"], post["followers_count"])
+            == (s.full_text, s.retweet_count, s.favorite_count, s.lang, *(s.user or (None, None, None)))
+            for s in versions)
 
 
 def test_revenue_vectorized_map_and_top(spark, tables):

@@ -1,5 +1,7 @@
 """The cleaner, tokenizer and word counts against a plain-Python statement of them."""
 
+from collections import Counter, defaultdict
+
 from pyspark.sql import functions as F
 
 from postlens.functions import text as T
@@ -137,15 +139,25 @@ def test_bigrams(spark, tables):
     assert got == expected
 
 
-def test_document_frequency_and_stats_laws(spark, tables):
-    df = text_jobs.document_frequency(spark, tables).collect()
-    wc = {r.word: r.number for r in text_jobs.word_count(spark, tables).collect()}
-    assert {r.word: r.number for r in df} == wc
-    assert all(r.posts <= r.number for r in df)
-    stats = text_jobs.text_clean_stats(spark, tables).collect()
-    assert sum(r.kept_words for r in stats) == sum(wc.values())
-    assert all(r.kept_words <= r.tokens for r in stats)
-    assert sum(r.posts for r in stats) == read_table(spark, tables, "tweets").count()
+def test_document_frequency(spark, tables):
+    stop, number, posts = _stop(spark, tables), Counter(), defaultdict(set)
+    for r in read_table(spark, tables, "tweets").select("id_str", "tweet").collect():
+        for word in R.words(r.tweet, stop):
+            number[word] += 1
+            posts[word].add(r.id_str)
+    got = {r.word: (r.posts, r.number) for r in text_jobs.document_frequency(spark, tables).collect()}
+    assert got == {word: (len(posts[word]), n) for word, n in number.items()}
+
+
+def test_clean_stats(spark, tables):
+    stop, expected = _stop(spark, tables), defaultdict(lambda: [0] * 5)
+    for r in read_table(spark, tables, "tweets").select("lang", "tweet").collect():
+        cleaned = R.clean(r.tweet)
+        figures = (1, r.tweet is None, cleaned == "", len((cleaned or "").split()), len(R.words(r.tweet, stop)))
+        expected[r.lang] = [a + b for a, b in zip(expected[r.lang], figures)]
+    got = {r.lang: [r.posts, r.null_text, r.empty_clean, r.tokens, r.kept_words]
+           for r in text_jobs.text_clean_stats(spark, tables).collect()}
+    assert got == expected
 
 
 def test_user_top_words(spark, tables):
