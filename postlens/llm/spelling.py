@@ -6,6 +6,9 @@ apart where its two grams stand in the fewest words; grams that no word is taken
 are pruned.  One edit affects at most one of a word's two grams, so a near word holds the
 other: the lists of both grams merged contain all near words, and a check of the edit
 distance picks them out.
+
+All joins merge sorted rows.  Taking words apart gives many times the rows that Spark expects
+from the stored words, so it would collect the grams on the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ def near_words(words: DataFrame) -> DataFrame:
     dictionary = postings.groupBy("at_end", "gram").agg(F.count(F.lit(1)).alias("held_by"))
 
     # Where each word is taken apart: the start's size with the fewest words on both lists.
-    sizes = postings.join(dictionary, ["at_end", "gram"]).select(
+    sizes = postings.join(dictionary.hint("merge"), ["at_end", "gram"]).select(
         "word", "n", "length", F.when(F.col("at_end"), F.col("length") - F.col("size")).otherwise(F.col("size")).alias("cut"),
         "held_by", "at_end")
     cuts = sizes.groupBy("word", "n", "length", "cut").agg(F.sum("held_by").alias("lists"), F.count(F.lit(1)).alias("grams"))
@@ -47,7 +50,7 @@ def near_words(words: DataFrame) -> DataFrame:
     asked = asked.select("a", "a_n", "g.*", F.explode(F.array("a_length", F.col("a_length") + 1)).alias("length"))
 
     once = (F.length("a") < F.col("length")) | (F.col("a") < F.col("word"))
-    found = postings.join(asked, ["at_end", "gram", "length"]).where(once & (F.levenshtein("a", "word", 1) == 1))
+    found = postings.join(asked.hint("merge"), ["at_end", "gram", "length"]).where(once & (F.levenshtein("a", "word", 1) == 1))
     pairs = stored(found.select("a", "a_n", F.col("word").alias("b"), F.col("n").alias("b_n")).distinct(), "near-words")
     return pairs.toDF("word", "n", "near", "near_n").union(pairs.select("b", "b_n", "a", "a_n"))
 
@@ -57,7 +60,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = stored(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        steps = stored(roots.join(further, "root", "left").select("word", "root", "next"), "roots")
+        steps = stored(roots.join(further.hint("merge"), "root", "left").select("word", "root", "next"), "roots")
         if steps.where("next is not null").isEmpty():
             return roots
         roots = steps.select("word", F.coalesce("next", "root").alias("root"))
@@ -77,9 +80,9 @@ def spelling_variants(words: DataFrame, least_length: int = 5, least_count: int
     first = F.min(F.struct((-F.col("near_n")).alias("order"), F.col("near").alias("form"))).alias("first")
     near = near_words(counted).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), first)
     often = -F.col("first.order") >= times * F.col("n")
-    judged = stored(counted.join(near, "word", "left").select(
+    judged = stored(counted.join(near.hint("merge"), "word", "left").select(
         "word", F.when(often, F.col("first.form")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(often, -F.col("first.order")).alias("form_n")), "forms")
     roots = _roots(judged.where("form is not null"))
-    return judged.join(roots, "word", "left").select(
+    return judged.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -1,8 +1,10 @@
+import contextlib
+import io
 import os
 import sys
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
@@ -35,3 +37,18 @@ def tables(request, data_root):
 @pytest.fixture(scope="session")
 def small_tables(data_root):
     return f"{data_root}/sf0.001"
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every DataFrame that the test writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *args, **options):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            writer._df.explain()
+        plans.append(plan.getvalue())
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return plans

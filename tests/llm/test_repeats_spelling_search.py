@@ -104,6 +104,14 @@ def test_spelling_variants_match_brute_force(spark):
     assert spelling.spelling_variants(none).count() == 0
 
 
+def test_spelling_variants_broadcast_nothing(spark, tmp_path, written_plans):
+    words = [("there", 9), ("theres", 4), ("thxre", 3)]
+    found = spelling.spelling_variants(spark.createDataFrame(words, "word string, n bigint"))
+    found.write.parquet(f"{tmp_path}/found")
+    assert any("SortMergeJoin" in plan for plan in written_plans)
+    assert not [plan for plan in written_plans if "Broadcast" in plan]
+
+
 def best_by_scan(docs, queries, k):
     terms = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     counted = [(i, Counter(terms(t)), len(terms(t))) for i, t in docs if terms(t)]
