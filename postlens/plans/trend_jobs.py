@@ -61,11 +61,12 @@ def influence(accounts: DataFrame, links: DataFrame, damping: float = 0.85, tole
     links; accounts without links of their own pass on the same to everybody, which only
     scales all scores.  Each round stores the flow over one more link, until the largest
     is below the tolerance: all that would follow is then a smaller share of every score.
+    The joins merge sorted rows: a broadcast would pass the flow through the driver each round.
     """
     spark = links.sparkSession
     work = fresh_dir(spark, "influence")
     total = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    links.join(total, "source").select(
+    links.join(total.hint("merge"), "source").select(
         "source", "target", (F.lit(damping) * F.col("weight") / F.col("total")).alias("share")
     ).write.parquet(f"{work}/links")
     shares = spark.read.parquet(f"{work}/links")
@@ -73,7 +74,7 @@ def influence(accounts: DataFrame, links: DataFrame, damping: float = 0.85, tole
     step, largest = 0, 1.0
     while largest > tolerance:
         flow = spark.read.schema("account STRING, flow DOUBLE").parquet(f"{work}/flows/step={step}")
-        onward = shares.join(flow, F.col("source") == F.col("account")).groupBy(F.col("target").alias("account")).agg(
+        onward = shares.join(flow.hint("merge"), F.col("source") == F.col("account")).groupBy(F.col("target").alias("account")).agg(
             F.sum(F.col("share") * F.col("flow")).alias("flow"))
         seen, step = Observation(), step + 1
         onward.observe(seen, F.max("flow").alias("largest")).write.parquet(f"{work}/flows/step={step}")
@@ -82,7 +83,7 @@ def influence(accounts: DataFrame, links: DataFrame, damping: float = 0.85, tole
     everything = flows.select(F.sum("flow")).scalar()
     mentioned = links.groupBy(F.col("target").alias("account")).agg(F.count(F.lit(1)).alias("mentioned_by"))
     scores = flows.groupBy("account").agg((F.sum("flow") / everything).alias("score"))
-    return scores.join(mentioned, "account", "left").select(
+    return scores.join(mentioned.hint("merge"), "account", "left").select(
         "account", F.coalesce("mentioned_by", F.lit(0)).alias("mentioned_by"), "score")
 
 

@@ -125,6 +125,17 @@ def test_account_influence_solves_the_equations(spark, small_tables):
         assert row.mentioned_by == (weights[place[row.account]] > 0).sum()
 
 
+def test_influence_broadcasts_nothing(spark, tmp_path, written_plans):
+    links = [("ann", "bob", 1), ("bob", "cid", 2), ("bob", "ann", 1)]
+    spark.createDataFrame(links, "source string, target string, weight bigint").write.parquet(f"{tmp_path}/links")
+    accounts = spark.createDataFrame([("ann",), ("bob",), ("cid",)], "account string")
+    scores = trend_jobs.influence(accounts, spark.read.parquet(f"{tmp_path}/links"))
+    scores.write.parquet(f"{tmp_path}/scores")
+    assert any("SortMergeJoin" in plan for plan in written_plans)
+    assert not [plan for plan in written_plans if "Broadcast" in plan]
+
+
+
 def _sessions(rows):
     """Sessions of (username, seconds, id_str) rows."""
     by_user = defaultdict(list)
