@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import json
 import re
+import string
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +26,9 @@ from postlens.llm.common import WordValues, file_system, stored
 
 SEQUENCE = 2048  # ids in a sequence
 BATCH = 256  # sequences in a record batch
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PART_BYTES = 16_000_000  # bytes of text encoded at a time
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_MARKS = string.punctuation.replace("'", "")
 # The tokenizer settings under which a text's ids are those of its words in a row.
 _WORD_NORMALIZER = {"type": "Sequence", "normalizers": [
     {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
@@ -31,40 +36,55 @@ _WORD_SPLITTER = {"type": "Sequence", "pretokenizers": [
     {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
      "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
-_WORD = re.compile(rf"([{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 
 
-def word_encoder(tokenizer_file: str) -> tuple[Callable[[str], bytes], str]:
-    """A function from a text to its packed ids, and the ids' NumPy type.
+def word_encoder(tokenizer_file: str) -> tuple[Callable[[pa.Array], list[bytes]], str]:
+    """A function from texts to the packed ids of each, and the ids' NumPy type.
 
     Where the tokenizer lower-cases, drops white space and splits letters from other
-    characters, a text's ids are those of its words in a row, and each distinct word is
-    encoded once.  With any other tokenizer every text is encoded whole.
+    characters, a text's ids are those of its words in a row: the distinct words of all
+    texts are encoded, and Arrow puts their ids in the places of the words.  With any
+    other tokenizer every text is encoded whole.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     kind = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-    packed = lambda ids: np.array(ids, kind).tobytes()
+    encode = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, kind).tobytes()
     with open(tokenizer_file, encoding="utf-8") as file:
         settings = json.load(file)
     if (settings["normalizer"], settings["pre_tokenizer"]) != (_WORD_NORMALIZER, _WORD_SPLITTER):
-        return lambda text: packed(tokenizer.encode(text, add_special_tokens=False).ids), kind
+        return lambda texts: [encode(text or "") for text in texts.to_pylist()], kind
     byte_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    spelling = {ord(letter): byte_letters.pre_tokenize_str(letter)[0][0] for letter in map(chr, range(0xDF, 0x100))}
+    packed = [number.to_bytes(np.dtype(kind).itemsize, "little") for number in range(tokenizer.get_vocab_size())]
+    tokenize = tokenizer.model.tokenize
 
     def letters(run: str) -> bytes:
-        spelled = run if run.isascii() else byte_letters.pre_tokenize_str(run)[0][0]
-        return packed([token.id for token in tokenizer.model.tokenize(spelled)])
+        return b"".join([packed[token.id] for token in tokenize(run if run.isascii() else run.translate(spelling))])
 
-    runs = WordValues(letters)
-    others = WordValues(lambda run: packed(tokenizer.encode(run, add_special_tokens=False).ids))
+    runs, others = WordValues(letters), WordValues(encode)
 
     def word(text: str) -> bytes:
-        simple = _WORD.fullmatch(text)
-        if not simple:
+        run = text.rstrip(_MARKS)
+        if not (run.isascii() and run.isalpha() or _LETTERS.fullmatch(run)):
             return others[text]
-        return runs[simple[1].lower()] + (others[simple[2]] if simple[2] else b"")
+        return runs[run.lower()] + (others[text[len(run) :]] if len(run) < len(text) else b"")
 
-    words = WordValues(word)
-    return lambda text: b"".join(map(words.__getitem__, text.replace("\n", " ").split(" "))), kind
+    def encode_words(texts: pa.Array) -> list[bytes]:
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array([word(text) for text in distinct], pa.large_binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
+
+    return encode_words, kind
+
+
+def _text_parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """Texts in parts of bounded size, each with whole texts."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // PART_BYTES)) + 1
+    for first, last in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield texts.slice(first, last - first)
 
 
 def sequence_schema(kind: str, sequence: int) -> pa.Schema:
@@ -106,8 +126,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
                 sink = system.open_output_stream(f"{path}/{name}", compression=None)
                 out = pa.ipc.new_file(sink, schema)
             counts = []
-            for text in batch.column("text").to_pylist():
-                ids = (encode(text) if text else b"") + end
+            for ids in chain.from_iterable(map(encode, _text_parts(batch.column("text")))):
+                ids += end
                 counts.append(len(ids) // width)
                 waiting += ids
                 while len(waiting) >= block:

@@ -9,9 +9,10 @@ import re
 from itertools import chain, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 from xxhash import xxh64_intdigest
 
 from postlens.llm import contamination, line_dedup, mixing, quality, simhash, token_files, toxicity, url_filter
@@ -120,6 +121,33 @@ def test_token_files_round_trip(spark, odd_texts, vocabulary):
         start += len(ids)
 
 
+def test_words_are_spelled_by_letter(odd_texts, monkeypatch):
+    """Every text gets the tokenizer's ids, and no accented word is spelled by a call of its own."""
+    spelled, byte_level = [], pre_tokenizers.ByteLevel
+
+    class Noted:
+        def __init__(self, **options):
+            self.inner = byte_level(**options)
+
+        def pre_tokenize_str(self, text):
+            spelled.append(text)
+            return self.inner.pre_tokenize_str(text)
+
+    monkeypatch.setattr(pre_tokenizers, "ByteLevel", Noted)
+    monkeypatch.setattr(token_files, "PART_BYTES", 500)
+    rng, vocabulary = random.Random(6), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    letters = "abcdeABCDE" * 3 + "".join(map(chr, range(0xC0, 0x100))) + "µªº'.,-!?)\u00a0\u0301İΣσß9\n"
+    texts = odd_texts + [
+        " ".join("".join(rng.choices(letters, k=rng.randint(0, 9))) for _ in range(rng.randint(0, 60))) for _ in range(300)]
+    encode, kind = token_files.word_encoder(vocabulary)
+    parts = list(token_files._text_parts(pa.array(texts)))
+    tokenizer = Tokenizer.from_file(vocabulary)
+    assert [np.frombuffer(ids, kind).tolist() for part in parts for ids in encode(part)] == [
+        tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert len(parts) > 10 and encode(pa.array([], pa.string())) == []
+    assert max(map(len, spelled), default=0) <= 1
+
+
 def test_mix_meets_every_budget(spark, odd_texts):
     rng = random.Random(3)
     texts = odd_texts + [words(rng, rng.randint(1, 80)) for _ in range(300)]
