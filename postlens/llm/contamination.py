@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.common import stored
+from postlens.session import bound_python_batches
 
 SEED_WORDS = 3
 CHANCE_RATE = 1e-7  # a seed is rare if chance puts it at fewer than this share of word positions
@@ -198,6 +199,7 @@ def _copies(finder: CopyFinder, text: str) -> Column:
 
 def _finders(documents: DataFrame, benchmark: DataFrame) -> Iterator[CopyFinder]:
     """Finders for ``benchmark (item_id, text)`` in blocks of bounded size."""
+    bound_python_batches(documents.sparkSession)
     blocks = max(1, ceil(benchmark.count() / BLOCK_ITEMS))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     for n in range(blocks):

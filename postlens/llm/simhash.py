@@ -12,12 +12,13 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from postlens.llm.common import stored, texts_as_bytes
 from postlens.llm.graph import connected_components
+from postlens.session import bound_python_batches
 
 HASH_SEED = 42
 CROWDED_LIST = 64
@@ -52,6 +53,7 @@ def fingerprint(text: str | Column, shingle_words: int = 3) -> Column:
     def of_batch(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint_of(t, shingle_words) for t in texts_as_bytes(texts)], pa.int64())
 
+    bound_python_batches(SparkSession.active())
     return of_batch(text)
 
 

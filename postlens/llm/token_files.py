@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from postlens.llm.common import WordValues, file_system, stored
+from postlens.session import bound_python_batches
 
 SEQUENCE = 2048  # ids in a sequence
 BATCH = 256  # sequences in a record batch
@@ -146,6 +147,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
 
     index_schema = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("file", pa.string()),
                               ("first", pa.int64()), ("n_tokens", pa.int64())])
+    bound_python_batches(documents.sparkSession)
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return stored(
         ordered.mapInArrow(write, "doc_id bigint, part int, file string, first bigint, n_tokens bigint"), "token-index")

@@ -13,11 +13,12 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.common import WordValues, in_parts
 from postlens.llm.labelled import held_out, labelled_texts, numbered_words
+from postlens.session import bound_python_batches
 
 SAMPLE_PER_LABEL = 1000  # labelled documents of each kind that the model learns from
 BUCKETS = 1 << 21  # hashed features; three of their numbers fit 63 bits
@@ -250,6 +251,7 @@ def toxicity(model: ToxicityModel, text: str = "text") -> Column:
         for texts in batches:
             yield pa.array([j for part in in_parts(texts.to_pylist()) for j in model.judge(part, values)], RESULT)
 
+    bound_python_batches(SparkSession.active())
     return of_batches(text)
 
 
