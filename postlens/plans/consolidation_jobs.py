Send field values through one shuffle in reconcile_topic_posts

Symptom: reconcile_topic_posts shuffled 472 MB to compare 0.07 GB of posts and topic records.
Evidence: three shuffles followed each other; the second and third (113 and 115 MB) moved a row per post and field, also where the sides shared no value.
Fix: after values are combined, only row counts and agreeing fields go on, straight to one row per post; fields travel by position, not by name.
Effect: at 1 GB of input CPU 740 -> 484 s, shuffle 4.96 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 3554 -> 2024 s, shuffle 29.14 -> 15.66 GB, spill 8.50 -> 7.75 GB, read 4.33 -> 4.33 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 696 -> 450 s, shuffle 4.96 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -21,26 +21,27 @@ def compare_posts(table: DataFrame, records: DataFrame) -> DataFrame:
 
     ``differs`` lists the fields of which the two sides share no value (NULL equals
     NULL); it is NULL when one side lacks the post.  Rows are first combined per id,
-    field and value, so a post repeated very often is reduced before every shuffle.
+    field and value, so a post repeated very often is reduced before every shuffle.  Only
+    counts and the fields in which the sides agree then go to the post's row.
     """
     sides = [
         (table.where(F.col("id_str").isNotNull()), 1, 0),
         (valid_posts(records, ("id_str", *COMPARED_FIELDS)).where(F.col("id_str").isNotNull()), 0, 1),
     ]
-    fields = F.array(*(F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in COMPARED_FIELDS))
+    values = F.posexplode(F.array(*(F.col(f).cast("string") for f in COMPARED_FIELDS))).alias("field", "value")
     of_side = [
-        df.select("id_str", F.lit(in_table).alias("t"), F.lit(in_topic).alias("r"), F.inline(fields))
+        df.select("id_str", F.lit(in_table).alias("t"), F.lit(in_topic).alias("r"), values)
         for df, in_table, in_topic in sides]
     by_value = of_side[0].unionByName(of_side[1]).groupBy("id_str", "field", "value").agg(
         F.sum("t").alias("t"), F.sum("r").alias("r"))
-    by_field = by_value.groupBy("id_str", "field").agg(
-        F.sum("t").alias("t"), F.sum("r").alias("r"), F.bool_or((F.col("t") > 0) & (F.col("r") > 0)).alias("shared"))
-    # Every row has each field once, so any field's rows are the post's rows.
-    by_post = by_field.groupBy("id_str").agg(
-        F.max("t").alias("table_rows"), F.max("r").alias("topic_records"),
-        F.array_sort(F.collect_list(F.when(~F.col("shared"), F.col("field")))).alias("differs"))
+    # Every row has each field once, so the first field's rows are the post's rows.
+    counted, shared = F.col("field") == 0, (F.col("t") > 0) & (F.col("r") > 0)
+    by_post = by_value.where(counted | shared).groupBy("id_str").agg(
+        F.sum(F.when(counted, F.col("t"))).alias("table_rows"), F.sum(F.when(counted, F.col("r"))).alias("topic_records"),
+        *(F.bool_or(shared & (F.col("field") == i)).alias(f) for i, f in enumerate(COMPARED_FIELDS)))
     on_both = (F.col("table_rows") > 0) & (F.col("topic_records") > 0)
-    return by_post.select("id_str", "table_rows", "topic_records", F.when(on_both, F.col("differs")).alias("differs"))
+    differs = F.array_compact(F.array(*(F.when(~F.col(f), F.lit(f)) for f in sorted(COMPARED_FIELDS))))
+    return by_post.select("id_str", "table_rows", "topic_records", F.when(on_both, differs).alias("differs"))
 
 
 def reconcile_topic_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

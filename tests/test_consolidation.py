@@ -49,6 +49,22 @@ def test_reconciled_posts(spark, tables):
     assert {r.id_str: (r.table_rows, r.topic_records, r.differs) for r in got} == expected
 
 
+def test_compared_posts_keep_odd_rows_and_move_values_once(spark, tmp_path, written_plans):
+    # Posts made up for the test: repeats, NULL ids and fields, versions and a broken record.
+    fields = ("id_str", *COMPARED)
+    post = lambda post_id, tweet="hi", likes=1, lang="en": (post_id, "ann", tweet, None, "2026-03-20 16:24:02", 5, likes, 7, lang)
+    schema = ", ".join(f"{f} {'bigint' if f in R.COUNTS else 'string'}" for f in fields)
+    in_table = [post("1"), post("1"), post("2", None, 3), post("2", "b", 4), post("3"), post(None), post("5", "", lang=None)]
+    in_topic = [post("1"), post("2", "c", 4), post("2", None, 9, "es"), post("4"), post("4"), post(None), post("5", None, lang="")]
+    records = [(json.dumps(dict(zip(fields, p))).encode(),) for p in in_topic] + [(b"{broken",), (None,)]
+    table, topic = spark.createDataFrame(in_table, schema), spark.createDataFrame(records, "value binary")
+    consolidation_jobs.compare_posts(table, topic).write.parquet(f"{tmp_path}/compared")
+    got = {tuple(r[:3]): r.differs for r in spark.read.parquet(f"{tmp_path}/compared").collect()}
+    assert got == {("1", 2, 1): [], ("2", 2, 2): [], ("3", 1, 0): None, ("4", 0, 2): None, ("5", 1, 1): ["lang", "tweet"]}
+    # Field values are dealt out once; after that only figures per post.
+    assert written_plans[0].count("Exchange hashpartitioning") == 2
+
+
 def test_consolidated_posts(spark, tables):
     records = defaultdict(list)
     for row in read_table(spark, tables, "tweets").collect():
