@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from postlens.functions import text as T
+from postlens.operators import words
 from postlens.plans import sketch_jobs, text_jobs
 from postlens.sources.tables import read_table
 from tests import reference as R
@@ -139,6 +140,15 @@ def test_bigrams(spark, tables):
     assert got == expected
 
 
+def test_bigrams_clean_each_text_once(spark, tmp_path, written_plans):
+    texts = ["to be or not to be", "to be or not to be", "To  be!", "alone", "", "!!!", None, "a\\nb"]
+    posts = spark.createDataFrame([(t,) for t in texts], "tweet string")
+    words.count_bigrams(posts, "tweet").write.parquet(f"{tmp_path}/pairs")
+    got = {(r.first, r.second): r.number for r in spark.read.parquet(f"{tmp_path}/pairs").collect()}
+    assert got == {("to", "be"): 5, ("be", "or"): 2, ("or", "not"): 2, ("not", "to"): 2, ("a", "b"): 1}
+    assert written_plans[0].count(T.SEPARATOR_PATTERN) == 1
+
+
 def test_document_frequency(spark, tables):
     stop, number, posts = _stop(spark, tables), Counter(), defaultdict(set)
     for r in read_table(spark, tables, "tweets").select("id_str", "tweet").collect():
