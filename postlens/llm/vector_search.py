Rank list entries for many queries at once in op5_nearest_neighbours

Symptom: op5_nearest_neighbours took 1211 CPU seconds per GB of vectors, 774 of them in Python.
Evidence: a profile of the search put 16.6 of 21.5 seconds into comparing pivot orders, which looked every place up anew for each query and made several large temporary arrays.
Fix: 64 queries are ranked together, one place of the orders after the other, so numpy adds up whole rows; distances and selection are unchanged.
Effect: at 0.6 GB of input CPU 216 -> 175 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4315 -> 1104 s, shuffle 2.31 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 159 -> 27 s, peak JVM execution memory of a task 177 -> 177 MB; with hot keys, at 0.6 GB of input CPU 205 -> 172 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from postlens.llm.common import stored
 
+TOGETHER = 64  # queries that are ranked at once
+
 
 class Index(NamedTuple):
     """Search settings; more lists, or a larger share, raise recall and cost."""
@@ -56,15 +58,19 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, order: int) -> np.nd
     return np.argsort(distance, axis=1, kind="stable")[:, :order].astype(np.int16)
 
 
-def footrule(query: np.ndarray, orders: np.ndarray, pivots: int) -> np.ndarray:
-    """How far each pivot order is from the query's: the sum of the pivots' shifts, a
-    pivot missing from an order counting as placed behind its end."""
-    end = len(query)
-    place = np.full(pivots, end, np.int32)
-    place[query] = np.arange(end)
-    places = place[orders]
-    shifts = np.abs(places - np.arange(end)).sum(axis=1)
-    return shifts + end * (end + 1) // 2 - (end - places).sum(axis=1)
+def footrule(queries: np.ndarray, orders: np.ndarray, pivots: int) -> np.ndarray:
+    """How far each pivot order is from each query's, a row per query: the sum of the pivots'
+    shifts, a pivot missing from an order counting as placed behind its end.
+
+    All queries are added up together, one place of the orders after the other."""
+    end = queries.shape[1]
+    places = np.full((pivots, len(queries)), end, np.int32)
+    np.put_along_axis(places, queries.T, np.arange(end)[:, None], axis=0)
+    # As if no order held a pivot of the query's; each one found takes its share back.
+    apart = np.full((len(orders), len(queries)), end * (end + 1) // 2, np.int32)
+    for place, pivot in enumerate(orders.T):
+        apart += (np.abs(places - place) - (end - places))[pivot]
+    return np.ascontiguousarray(apart.T)
 
 
 def _matrix(vectors: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
@@ -87,12 +93,14 @@ def _post(vectors: DataFrame, pivots: np.ndarray, index: Index, lists: int, cuto
             cutoff = np.zeros(len(rows), np.int64)
             if cutoffs is not None:
                 least = min(len(cutoffs), max(50, int(index.share * len(cutoffs)))) - 1
-                cutoff = np.array([np.partition(footrule(o, cutoffs, len(pivots)), least)[least] for o in orders])
+                cutoff = np.concatenate([
+                    np.partition(footrule(orders[i:i + TOGETHER], cutoffs, len(pivots)), least)[:, least]
+                    for i in range(0, len(orders), TOGETHER)])
             repeated = lambda values: pa.array([v.tobytes() for v in values for _ in range(n)], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(orders[:, :n].ravel().astype(np.int32)),
                  pa.array(np.repeat(batch.column("vec_id").to_numpy(), n)), repeated(orders), repeated(rows),
-                 pa.array(np.repeat(cutoff, n))], ["pivot", "vec_id", "order", "vector", "cutoff"])
+                 pa.array(np.repeat(cutoff, n), pa.int64())], ["pivot", "vec_id", "order", "vector", "cutoff"])
 
     return vectors.mapInArrow(post, "pivot int, vec_id bigint, order binary, vector binary, cutoff bigint")
 
@@ -131,11 +139,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, inde
         found = []
         if entries.num_rows and asking.num_rows:
             ids, orders = entries["vec_id"].to_numpy(), _matrix(entries["order"], np.int16)
-            rows = _matrix(entries["vector"], np.float64)
-            for query, order, vector, cutoff in zip(
-                    asking["vec_id"].to_pylist(), _matrix(asking["order"], np.int16),
+            rows, asked_orders = _matrix(entries["vector"], np.float64), _matrix(asking["order"], np.int16)
+            ranked = (apart for i in range(0, len(asked_orders), TOGETHER)
+                      for apart in footrule(asked_orders[i:i + TOGETHER], orders, len(pivots)))
+            for query, apart, vector, cutoff in zip(
+                    asking["vec_id"].to_pylist(), ranked,
                     _matrix(asking["vector"], np.float64), asking["cutoff"].to_pylist()):
-                apart = footrule(order, orders, len(pivots))
                 apart[ids == query] = np.iinfo(np.int32).max
                 best = np.partition(apart, min(k, len(apart)) - 1)[min(k, len(apart)) - 1]
                 near = np.flatnonzero((apart <= max(cutoff, best)) & (ids != query))

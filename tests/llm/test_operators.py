@@ -270,6 +270,14 @@ def test_toxicity_and_quality_on_held_out_rows(spark):
     assert toxicity.score_documents(docs, table.limit(0)).where("predicted = 1").count() == 0
 
 
+def test_pivot_orders_are_compared_with_many_queries_at_once():
+    rng = np.random.default_rng(4)
+    queries, orders = (np.array([rng.permutation(12)[:5] for _ in range(n)], np.int16) for n in (3, 40))
+    place = lambda order, pivot: order.index(pivot) if pivot in order else len(order)
+    shifts = [[sum(abs(place(q, p) - place(o, p)) for p in range(12)) for o in orders.tolist()] for q in queries.tolist()]
+    assert vector_search.footrule(queries, orders, 12).tolist() == shifts
+
+
 def test_nearest_neighbours_recall(spark):
     rng = np.random.default_rng(8)
     vectors = [v.tolist() for v in rng.normal(size=(1500, 16))]
